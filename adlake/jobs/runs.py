@@ -99,3 +99,22 @@ def calendar_shift(spark: SparkSession, folder: str, zone: str = ZONE, months: i
         lt.shift(loc, months=months, days=days).alias("minus_shift"),
         lt.shift(loc, months=months, days=days, plus=True).alias("plus_shift"),
     )
+
+
+def scheduled_etl_run(spark: SparkSession, folder: str, run_id: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
+    """One scheduled run end to end (the newest recorded one by default), summarised in one row."""
+    from dataclasses import asdict
+
+    from adlake.jobs.common import new_run
+    from adlake.plans import load
+    from adlake.plans.scheduled import newest_scheduled_run, run_once
+
+    runs, s, pages, fact = tables(spark, folder, "dag_runs", "source_sheet", "api_pages", "campaign_metrics")
+    run_id = run_id or newest_scheduled_run(pages)
+    root = new_run(spark, "scheduled_etl_run")
+    table = f"{root}/campaign_metrics"
+    load.seed_fact_table(fact, table)
+    summary = run_once(spark, run_id, runs, s, pages, table, root, as_of)
+    schema = ("run_id string, has_entry boolean, run_flag boolean, landed_rows bigint, failed_requests bigint, "
+              "empty_sources bigint, staged_rows bigint, rejected_rows bigint, target_rows bigint")
+    return spark.createDataFrame([tuple(asdict(summary).values())], schema)
