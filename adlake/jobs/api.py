@@ -160,3 +160,48 @@ def epoch_to_datetime(spark: SparkSession, folder: str, zone: str = ZONE) -> Dat
         "request_id", "page_index",
         F.date_format(loc, lt.ISO6).alias("until_iso6"), F.date_format(loc, lt.SQL).alias("until_sql"),
     )
+
+
+# Reference SQL (DuckDB dialect, session TimeZone UTC) over the tables registered as views.
+
+SOURCE_CONFIG_SCAN_SQL = r"""
+SELECT sheet_row, cells[1] AS system_user_id, cells[2] AS access_token FROM source_sheet
+WHERE sheet_row > (SELECT min(sheet_row) FROM source_sheet)
+"""
+
+SOURCE_SHEET_VALIDATION_SQL = r"""
+WITH b AS (
+  SELECT sheet_row, cells, cells[1] AS c0, cells[2] AS c1, nullif(trim(cells[1]), '') AS sid
+  FROM source_sheet WHERE sheet_row > (SELECT min(sheet_row) FROM source_sheet))
+SELECT sheet_row, sid AS system_user_id,
+       coalesce(list_bool_and(list_transform(cells, lambda c: coalesce(trim(c), '') = '')), true) AS blank,
+       coalesce(c1 = '', true) AS missing_token,
+       coalesce(c0 <> trim(c0), false) AS padded_id,
+       coalesce(sid IS NOT NULL AND EXISTS (SELECT 1 FROM b e WHERE e.sid = b.sid AND e.sheet_row < b.sheet_row), false) AS repeated_id,
+       NOT coalesce(list_bool_and(list_transform(cells, lambda c: coalesce(trim(c), '') = '')), true)
+         AND NOT coalesce(c1 = '', true) AND sid IS NOT NULL AS usable
+FROM b
+"""
+
+TOKEN_REDACTION_SQL = r"""
+SELECT request_id, page_index, regexp_replace(url, '(access_token=)[^&"\s]+', '\1REDACTED', 'g') AS url,
+       regexp_replace(body, '(access_token=)[^&"\s]+', '\1REDACTED', 'g') AS body
+FROM api_pages
+"""
+
+REQUEST_ERROR_ROWS_SQL = r"""
+WITH f AS (SELECT request_id, min(page_index) AS fp FROM api_pages WHERE status <> 200 GROUP BY 1)
+SELECT p.request_id, p.run_id, p.system_user_id, p.request_path, p.page_index AS failed_page, p.status,
+       CASE WHEN json_valid(p.body) THEN TRY_CAST(json_extract(p.body, '$.error.code') AS BIGINT) END AS error_code,
+       regexp_replace(CASE WHEN json_valid(p.body) THEN json_extract_string(p.body, '$.error.message') END,
+                      '(access_token=)[^&"\s]+', '\1REDACTED', 'g') AS error_message,
+       (SELECT count(*) FROM api_pages q WHERE q.request_id = p.request_id AND q.page_index < f.fp)::INT AS discarded_pages
+FROM f JOIN api_pages p ON p.request_id = f.request_id AND p.page_index = f.fp
+"""
+
+EPOCH_TO_DATETIME_SQL = r"""
+SELECT request_id, page_index,
+       strftime(timezone('Asia/Ho_Chi_Minh', to_timestamp(requested_until)), '%Y-%m-%dT%H:%M:%S.%f') AS until_iso6,
+       strftime(timezone('Asia/Ho_Chi_Minh', to_timestamp(requested_until)), '%Y-%m-%d %H:%M:%S') AS until_sql
+FROM api_pages WHERE requested_until IS NOT NULL
+"""

@@ -172,3 +172,138 @@ def audit_time_columns(spark: SparkSession, folder: str, as_of=AUDIT_AS_OF, zone
         F.date_format(loc, lt.SQL).alias("run_sql"),
         F.to_date(loc).alias("run_local_date"),
     )
+
+
+# Reference SQL (DuckDB dialect, session TimeZone UTC) over the tables registered as views.
+
+LATEST_FILE_PER_PREFIX_SQL = r"""
+WITH p AS (SELECT unnest(['ads1/', 'ads2/']) AS prefix),
+m AS (
+  SELECT p.prefix, f.object_path, f.updated_at, f.size_bytes,
+         row_number() OVER (PARTITION BY p.prefix ORDER BY f.updated_at DESC, f.object_path DESC) AS rn
+  FROM p JOIN landing_files f ON starts_with(f.object_path, p.prefix))
+SELECT prefix, object_path, updated_at::TIMESTAMP AS updated_at, size_bytes FROM m WHERE rn = 1
+"""
+
+NEWEST_RUN_FILES_SQL = r"""
+WITH r AS (
+  SELECT object_path, size_bytes, updated_at,
+         TRY_CAST(regexp_extract(object_path, '^ads2/([^/]+)/([^/]+)\.jsonl$', 1) AS TIMESTAMPTZ) AS run_instant,
+         regexp_extract(object_path, '^ads2/([^/]+)/([^/]+)\.jsonl$', 2) AS system_user_id
+  FROM landing_files WHERE starts_with(object_path, 'ads2/'))
+SELECT object_path, run_instant::TIMESTAMP AS run_instant, system_user_id, size_bytes, updated_at::TIMESTAMP AS updated_at
+FROM r WHERE run_instant = (SELECT max(run_instant) FROM r)
+"""
+
+LANDING_PATH_PARTITIONS_SQL = r"""
+WITH f AS (
+  SELECT object_path, size_bytes,
+         regexp_matches(object_path, '^ads2/[^/]+/[^/]+\.jsonl$') AS is2,
+         regexp_matches(object_path, '^ads1/\d{4}-\d{2}-\d{2}/[^/]+-\d{4}\.jsonl$') AS is1
+  FROM landing_files),
+g AS (
+  SELECT *,
+    CASE WHEN is2 THEN TRY_CAST(regexp_extract(object_path, '^ads2/([^/]+)/', 1) AS TIMESTAMPTZ)
+         WHEN is1 THEN TRY_CAST(regexp_extract(object_path, '^ads1/(\d{4}-\d{2}-\d{2})/', 1) || ' '
+                                || regexp_extract(object_path, '-(\d{2})\d{2}\.jsonl$', 1) || ':'
+                                || regexp_extract(object_path, '-\d{2}(\d{2})\.jsonl$', 1) || ':00+07:00' AS TIMESTAMPTZ)
+    END AS run_instant
+  FROM f)
+SELECT object_path, split_part(object_path, '/', 1) || '/' AS prefix, run_instant::TIMESTAMP AS run_instant,
+       CASE WHEN run_instant IS NULL THEN NULL
+            WHEN is2 THEN regexp_extract(object_path, '/([^/]+)\.jsonl$', 1)
+            ELSE regexp_extract(object_path, '/([^/]+)-\d{4}\.jsonl$', 1) END AS system_user_id,
+       size_bytes = 0 AS is_empty
+FROM g
+"""
+
+LOCALIZE_TIMESTAMPS_SQL = r"""
+SELECT object_path, timezone('Asia/Ho_Chi_Minh', updated_at) AS updated_local,
+       strftime(timezone('Asia/Ho_Chi_Minh', updated_at), '%Y-%m-%dT%H:%M:%S.%f') AS updated_iso6,
+       strftime(timezone('Asia/Ho_Chi_Minh', updated_at), '%Y-%m-%d %H:%M:%S') AS updated_sql
+FROM landing_files
+"""
+
+HOUR_PARTITION_KEY_SQL = r"""
+SELECT object_path, strftime(timezone('Asia/Ho_Chi_Minh', updated_at), '%Y/%m/%d/%H') AS hour_key FROM landing_files
+"""
+
+OFF_HOURS_FLAG_SQL = r"""
+SELECT object_path, hour(timezone('Asia/Ho_Chi_Minh', updated_at))::INT AS local_hour,
+       NOT (hour(timezone('Asia/Ho_Chi_Minh', updated_at)) > 7 AND hour(timezone('Asia/Ho_Chi_Minh', updated_at)) < 22) AS off_hours
+FROM landing_files
+"""
+
+# Landed lines with typed keys: a line counts as an object only when it is valid
+# JSON shaped as one object; key text is parsed as ISO date or date-time.
+_KEYED_LINES = r"""
+WITH l AS (
+  SELECT object_path, line_no, line,
+         json_valid(line) AND regexp_matches(line, '^\s*\{') AND regexp_matches(line, '\}\s*$') AS is_obj
+  FROM landing_lines WHERE NOT regexp_matches(line, '^\s*$')),
+t AS (
+  SELECT object_path, line_no, line, is_obj,
+         CASE WHEN is_obj THEN json_extract_string(line, '$.campaign_id') END AS campaign_id,
+         CASE WHEN is_obj THEN json_extract_string(line, '$.date_start') END AS ds,
+         CASE WHEN is_obj THEN json_extract_string(line, '$.date_stop') END AS de,
+         CASE WHEN is_obj THEN json_extract_string(line, '$.updated_time') END AS ut,
+         CASE WHEN is_obj THEN json_extract_string(line, '$.created_time') END AS ct
+  FROM l),
+k AS (
+  SELECT object_path, line_no, line, is_obj, campaign_id,
+    @ds AS date_start, @de AS date_stop, @ut AS updated_time, @ct AS created_time
+  FROM t)
+"""
+
+
+def _iso(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?([+-]\\d{{2}}:?\\d{{2}}|Z)?)?$') "
+        f"THEN TRY_CAST(regexp_replace(CASE WHEN length({c}) = 10 THEN {c} || 'T00:00:00+00:00' "
+        f"WHEN regexp_matches({c}, '([+-]\\d{{2}}:?\\d{{2}}|Z)$') THEN {c} ELSE {c} || '+00:00' END, "
+        f"'([+-]\\d{{2}})(\\d{{2}})$', '\\1:\\2') AS TIMESTAMPTZ)::TIMESTAMP END"
+    )
+
+
+KEYED_LINES_SQL = (
+    _KEYED_LINES.replace("@ds", _iso("ds")).replace("@de", _iso("de")).replace("@ut", _iso("ut")).replace("@ct", _iso("ct"))
+)
+
+PARSE_TIMESTAMPS_SQL = KEYED_LINES_SQL + r"""
+SELECT object_path, line_no, campaign_id, created_time, date_start, date_stop, updated_time FROM k
+"""
+
+DEDUP_BY_KEY_SQL = KEYED_LINES_SQL + r"""
+, o AS (
+  SELECT k.*, row_number() OVER (
+      PARTITION BY campaign_id, date_start, date_stop
+      ORDER BY f.updated_at DESC, k.object_path DESC, updated_time DESC NULLS LAST, line DESC, line_no ASC) AS rn
+  FROM k LEFT JOIN landing_files f USING (object_path))
+SELECT campaign_id, date_start, date_stop, object_path, line_no FROM o WHERE rn = 1
+"""
+
+NULL_KEY_REJECTS_SQL = KEYED_LINES_SQL + r"""
+SELECT object_path, line_no,
+       list_filter([CASE WHEN campaign_id IS NULL THEN 'campaign_id' END,
+                    CASE WHEN date_start IS NULL THEN 'date_start' END,
+                    CASE WHEN date_stop IS NULL THEN 'date_stop' END], lambda x: x IS NOT NULL) AS null_columns,
+       NOT is_obj AS malformed
+FROM k WHERE campaign_id IS NULL OR date_start IS NULL OR date_stop IS NULL
+"""
+
+DUPLICATE_KEY_REPORT_SQL = KEYED_LINES_SQL + r"""
+SELECT campaign_id, date_start, date_stop, count(*) AS n_rows, count(DISTINCT line) AS n_versions,
+       count(DISTINCT object_path) AS n_objects,
+       count(DISTINCT CASE WHEN regexp_matches(object_path, '^ads2/[^/]+/[^/]+\.jsonl$')
+                           THEN regexp_extract(object_path, '/([^/]+)\.jsonl$', 1)
+                           WHEN regexp_matches(object_path, '^ads1/\d{4}-\d{2}-\d{2}/[^/]+-\d{4}\.jsonl$')
+                           THEN regexp_extract(object_path, '/([^/]+)-\d{4}\.jsonl$', 1) END) AS n_sources
+FROM k WHERE campaign_id IS NOT NULL AND date_start IS NOT NULL AND date_stop IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+MALFORMED_LINE_QUARANTINE_SQL = r"""
+SELECT object_path, line_no, line, strlen(line)::INT AS n_bytes FROM landing_lines
+WHERE NOT regexp_matches(line, '^\s*$')
+  AND NOT coalesce(json_valid(line) AND regexp_matches(line, '^\s*\{') AND regexp_matches(line, '\}\s*$'), false)
+"""

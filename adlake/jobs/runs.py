@@ -118,3 +118,57 @@ def scheduled_etl_run(spark: SparkSession, folder: str, run_id: str | None = Non
     schema = ("run_id string, has_entry boolean, run_flag boolean, landed_rows bigint, failed_requests bigint, "
               "empty_sources bigint, staged_rows bigint, rejected_rows bigint, target_rows bigint")
     return spark.createDataFrame([tuple(asdict(summary).values())], schema)
+
+
+# Reference SQL (DuckDB dialect, session TimeZone UTC) over the tables registered as views.
+
+RUN_CONF_RESOLUTION_SQL = r"""
+WITH c AS (
+  SELECT run_id, logical_date, conf,
+         coalesce(json_valid(conf) AND json_type(conf) = 'OBJECT'
+                  AND json_exists(conf, '$.ad_campaign_metrics_tmp'), false) AS has_entry
+  FROM dag_runs)
+SELECT run_id, logical_date::TIMESTAMP AS logical_date, has_entry,
+       CASE WHEN has_entry THEN coalesce(json_type(conf, '$.ad_campaign_metrics_tmp') = 'OBJECT'
+                                         AND json_extract(conf, '$.ad_campaign_metrics_tmp.run')::VARCHAR = 'true', false)
+            ELSE true END AS run_flag
+FROM c
+"""
+
+DAY_BOUNDS_SQL = r"""
+WITH d AS (SELECT run_id, timezone('Asia/Ho_Chi_Minh', logical_date)::DATE AS day FROM dag_runs)
+SELECT run_id,
+       timezone('Asia/Ho_Chi_Minh', day::TIMESTAMP)::TIMESTAMP AS day_start,
+       (timezone('Asia/Ho_Chi_Minh', (day + 1)::TIMESTAMP) - INTERVAL 1 MICROSECOND)::TIMESTAMP AS day_end,
+       epoch_ms(timezone('Asia/Ho_Chi_Minh', day::TIMESTAMP)) AS day_start_ms,
+       epoch_ms(timezone('Asia/Ho_Chi_Minh', (day + 1)::TIMESTAMP)) - 1 AS day_end_ms
+FROM d
+"""
+
+HOUR_BOUNDS_SQL = r"""
+WITH h AS (SELECT run_id, date_trunc('hour', timezone('Asia/Ho_Chi_Minh', logical_date)) AS h FROM dag_runs)
+SELECT run_id, epoch_ms(timezone('Asia/Ho_Chi_Minh', h)) AS hour_start_ms,
+       epoch_ms(timezone('Asia/Ho_Chi_Minh', h)) + 3599999 AS hour_end_ms,
+       strftime(h, '%Y-%m-%d %H:%M:%S') AS hour_start_text,
+       strftime(h + INTERVAL 3599 SECOND, '%Y-%m-%d %H:%M:%S') AS hour_end_text
+FROM h
+"""
+
+CALENDAR_SHIFT_SQL = r"""
+WITH l AS (SELECT run_id, timezone('Asia/Ho_Chi_Minh', logical_date) AS t FROM dag_runs)
+SELECT run_id, t AS local_time, (t - INTERVAL 1 MONTH) - INTERVAL 1 DAY AS minus_shift,
+       (t + INTERVAL 1 MONTH) + INTERVAL 1 DAY AS plus_shift
+FROM l
+"""
+
+LOOKBACK_WINDOW_SQL = r"""
+WITH w AS (
+  SELECT run_id, date_trunc('hour', timezone('Asia/Ho_Chi_Minh', logical_date)) AS h
+  FROM dag_runs WHERE run_type = 'scheduled')
+SELECT run_id, strftime(h - INTERVAL 1 DAY, '%d/%m/%Y %H:%M:%S') AS window_start,
+       strftime(h + INTERVAL 3599 SECOND, '%d/%m/%Y %H:%M:%S') AS window_end,
+       (SELECT count(*) FROM landing_files f
+        WHERE f.updated_at BETWEEN timezone('Asia/Ho_Chi_Minh', h - INTERVAL 1 DAY)
+                               AND timezone('Asia/Ho_Chi_Minh', h) + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND) AS objects_in_window
+FROM w
+"""

@@ -280,3 +280,29 @@ def sql_query(spark: SparkSession, folder: str,
 
     register_existing(spark, folder, ["campaign_metrics"])
     return run_sql(spark, query)
+
+
+# Reference SQL (DuckDB dialect, session TimeZone UTC) over the tables registered as views.
+
+ROWS_PER_MONTH_AUDIT_SQL = r"""
+SELECT date_trunc('month', date_start::TIMESTAMP)::DATE AS date_month, count(*) AS row_count,
+       sum(CASE WHEN campaign_id IS NULL OR date_start IS NULL OR date_stop IS NULL THEN 1 ELSE 0 END)::BIGINT AS null_key_rows,
+       count(DISTINCT campaign_id || '|' || date_start::VARCHAR || '|' || date_stop::VARCHAR) AS distinct_keys
+FROM campaign_metrics GROUP BY 1
+"""
+
+NORMALIZE_FOR_APPEND_SQL = r"""
+SELECT campaign_id, date_trunc('second', created_time::TIMESTAMP) AS created_time,
+       date_trunc('second', date_start::TIMESTAMP) AS date_start, date_trunc('second', date_stop::TIMESTAMP) AS date_stop,
+       date_trunc('second', updated_time::TIMESTAMP) AS updated_time,
+       date_trunc('second', extraction_timestamp::TIMESTAMP) AS extraction_timestamp
+FROM campaign_metrics
+"""
+
+MONTH_BOUNDS_SQL = r"""
+WITH l AS (SELECT campaign_id, timezone('Asia/Ho_Chi_Minh', created_time) AS t FROM campaign_metrics
+           WHERE created_time IS NOT NULL)
+SELECT campaign_id, t AS created_local, t - (day(t) - 1) * INTERVAL 1 DAY AS month_first,
+       last_day(t)::TIMESTAMP + (t - date_trunc('day', t)) AS month_last
+FROM l
+"""

@@ -37,7 +37,6 @@ def test_blank(spark):
 
 
 def test_iso_instant_vectors(spark):
-    utc = dt.timezone.utc
     cases = {
         "2025-11-15": dt.datetime(2025, 11, 15),
         "2025-11-15 00:00:00": dt.datetime(2025, 11, 15),
@@ -54,7 +53,6 @@ def test_iso_instant_vectors(spark):
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["t"] for r in df.select("s", parse_iso_instant("s").alias("t")).collect()}
     assert got == cases
-    del utc
 
 
 def test_redaction_is_idempotent(spark):
