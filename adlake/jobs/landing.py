@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from adlake.functions import localtime as lt
 from adlake.jobs.common import REPORT_AS_OF, new_run, tables
+from adlake.jobs import sqlparts as _q
 from adlake.operators import quality, shape
 from adlake.operators.dedup import keep_greatest
 from adlake.operators.shape import as_fields, as_instant, parse_timestamps, stamp_extraction_time
@@ -307,3 +308,8 @@ SELECT object_path, line_no, line, strlen(line)::INT AS n_bytes FROM landing_lin
 WHERE NOT regexp_matches(line, '^\s*$')
   AND NOT coalesce(json_valid(line) AND regexp_matches(line, '^\s*\{') AND regexp_matches(line, '\}\s*$'), false)
 """
+
+
+JSONL_SCHEMA_SCAN_SQL = f"WITH {_q.parsed_lines()}\n{_q.present_scan('p')}"
+UNION_BATCHES_SQL = f"WITH {_q.parsed_lines('object_path IN (' + _q.LATEST_PER_PREFIX + ')')}\n{_q.present_scan('p')}"
+STAMP_EXTRACTION_TIME_SQL = f"WITH {_q.parsed_lines()}\nSELECT object_path, line_no, {_q.AS_OF} AS extraction_timestamp FROM p"

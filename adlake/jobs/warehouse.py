@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from adlake.functions import localtime as lt
 from adlake.functions.jsonline import is_blank
 from adlake.jobs.common import REPORT_AS_OF, new_run, tables
+from adlake.jobs import sqlparts as _q
 from adlake.operators import quality
 from adlake.operators.dedup import keep_greatest
 from adlake.operators.entities import normalize_campaign
@@ -306,3 +307,33 @@ SELECT campaign_id, t AS created_local, t - (day(t) - 1) * INTERVAL 1 DAY AS mon
        last_day(t)::TIMESTAMP + (t - date_trunc('day', t)) AS month_last
 FROM l
 """
+
+
+STAGING_OVERWRITE_SQL = f"WITH {_q.batch(_q.NEWEST_RUN, by_object=False)}\n{_q.present_fact('b')}"
+CREATE_TABLE_AS_SELECT_SQL = STAGING_OVERWRITE_SQL
+LANDING_TO_WAREHOUSE_SQL = f"WITH {_q.batch(_q.NEWEST_RUN, by_object=False)},\n{_q.merge()}\n{_q.present_fact('m')}"
+LATEST_FILES_LOAD_SQL = f"WITH {_q.batch(_q.LATEST_PER_PREFIX, by_object=False)},\n{_q.merge()}\n{_q.present_fact('m')}"
+MERGE_UPSERT_SQL = f"WITH {_q.batch(None, by_object=True, reject_null_keys=False)},\n{_q.merge()}\n{_q.present_fact('m')}"
+MONTH_PRUNED_UPSERT_SQL = f"WITH {_q.batch(None, by_object=True)},\n{_q.merge()}\n{_q.present_fact('m', with_month=True)}"
+MERGE_PARTIAL_COLUMNS_SQL = (
+    f"WITH {_q.batch(None, by_object=True)},\n"
+    f"{_q.merge(preserve=('campaign_name', STAMP_COLUMN), batch_columns=PARTIAL_COLUMNS)}\n{_q.present_fact('m')}"
+)
+APPEND_LOAD_SQL = (
+    f"WITH {_q.batch(_q.NEWEST_RUN, by_object=False)},\n"
+    f"a AS ({_q.target_typed()} UNION ALL SELECT "
+    + ", ".join(f"date_trunc('second', {c}) AS {c}" if c in ('created_time', 'date_start', 'date_stop', 'updated_time', STAMP_COLUMN) else c for c in FACT_COLUMNS)
+    + f" FROM b)\n{_q.present_fact('a')}"
+)
+TRUNCATE_RELOAD_SQL = (
+    f"WITH {_q.batch(_q.NEWEST_RUN, by_object=False)},\n"
+    f"t AS (SELECT " + ", ".join(c if c in RELOAD_COLUMNS else f"NULL AS {c}" for c in FACT_COLUMNS) + f" FROM b)\n"
+    f"{_q.present_fact('t')}"
+)
+STALE_UPDATE_REPORT_SQL = (
+    f"WITH {_q.batch(_q.NEWEST_RUN, by_object=False)}\n"
+    "SELECT b.campaign_id, b.date_start, b.date_stop, t.updated_time::TIMESTAMP AS target_updated_time, "
+    "b.updated_time AS batch_updated_time FROM b JOIN campaign_metrics t ON t.campaign_id = b.campaign_id "
+    "AND t.date_start::TIMESTAMP = b.date_start AND t.date_stop::TIMESTAMP = b.date_stop "
+    "WHERE b.updated_time < t.updated_time::TIMESTAMP"
+)

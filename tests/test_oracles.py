@@ -49,3 +49,27 @@ def test_job_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     df = job(spark, folder)
     assert rows_of_spark(df) == rows_of_sql(duck(folder), sql, df.columns)
+
+
+LOAD_CASES = {
+    "jsonl_schema_scan": (landing.jsonl_schema_scan, landing.JSONL_SCHEMA_SCAN_SQL),
+    "union_batches": (landing.union_batches, landing.UNION_BATCHES_SQL),
+    "stamp_extraction_time": (landing.stamp_extraction_time_job, landing.STAMP_EXTRACTION_TIME_SQL),
+    "staging_overwrite": (warehouse.staging_overwrite, warehouse.STAGING_OVERWRITE_SQL),
+    "create_table_as_select": (warehouse.create_table_as_select, warehouse.CREATE_TABLE_AS_SELECT_SQL),
+    "landing_to_warehouse": (warehouse.landing_to_warehouse, warehouse.LANDING_TO_WAREHOUSE_SQL),
+    "latest_files_load": (warehouse.latest_files_load, warehouse.LATEST_FILES_LOAD_SQL),
+    "merge_upsert": (warehouse.merge_upsert, warehouse.MERGE_UPSERT_SQL),
+    "month_pruned_upsert": (warehouse.month_pruned_upsert, warehouse.MONTH_PRUNED_UPSERT_SQL),
+    "merge_partial_columns": (warehouse.merge_partial_columns, warehouse.MERGE_PARTIAL_COLUMNS_SQL),
+    "append_load": (warehouse.append_load, warehouse.APPEND_LOAD_SQL),
+    "truncate_reload": (warehouse.truncate_reload, warehouse.TRUNCATE_RELOAD_SQL),
+    "stale_update_report": (warehouse.stale_update_report, warehouse.STALE_UPDATE_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOAD_CASES))
+def test_load_matches_reference_sql(spark, folder, name):
+    job, sql = LOAD_CASES[name]
+    df = job(spark, folder)
+    assert rows_of_spark(df) == rows_of_sql(duck(folder), sql, df.columns)
