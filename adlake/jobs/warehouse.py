@@ -226,16 +226,8 @@ def history_replay_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     listing, lines, fact = tables(spark, folder, "landing_files", "landing_lines", "campaign_metrics")
     run, table = _warehouse(spark, "history_replay_load", fact)
-    runs = listing.select("object_path", landing.run_instant(F.col("object_path")).alias("run_instant"))
-    k = load.key_rows(lines).join(runs.filter(F.col("run_instant").isNotNull()), "object_path")
-    k, bad = quality.split_null_keys(k)
-    quality.null_key_rejects(bad).write.mode("overwrite").parquet(f"{run}/rejects")
-    order = [F.col("run_instant"), *load.by_run_order()]
-    latest = keep_greatest(k, FACT_KEY, order, carry=["line", "object_path", "line_no", "run_instant"])
-    first = k.groupBy(*FACT_KEY).agg(F.min("run_instant").alias("first_run"))
-    survivors = latest.join(first, list(FACT_KEY))
-    rows = load.full_rows(survivors, F.col("first_run"))
-    load.upsert_months(spark, table, rows, run)
+    batch = load.replay_runs(listing, lines)
+    load.load_batch(spark, batch, table, run, rejects_table=f"{run}/rejects")
     return as_fields(load.read_fact(spark, table), FACT_LEAD)
 
 

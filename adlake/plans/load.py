@@ -227,3 +227,27 @@ def merge_partial_columns(
         )
     finally:
         remove_owned(spark, work)
+
+
+def replay_runs(listing: DataFrame, lines: DataFrame) -> Batch:
+    """All landed runs folded into one batch, equal to applying each run's batch in run order.
+
+    A run is the instant in an object's path. Applying per-run upserts in
+    order leaves each key with the winning row of the latest run that
+    carried it (within a run: latest `updated_time`, then greatest line
+    text) and, for keys not yet stored, the stamp of the earliest such run.
+    So one grouped pass gives the winners (max of run instant, then the
+    within-run order) and the first runs (min), and a single upsert applies
+    them. Rows are stamped with their key's first run; NULL-key rows are
+    rejected.
+    """
+    from adlake.sources.landing import run_instant
+
+    runs = listing.select("object_path", run_instant(F.col("object_path")).alias("run_instant"))
+    k = key_rows(lines).join(runs.filter(F.col("run_instant").isNotNull()), "object_path")
+    k, bad = split_null_keys(k)
+    order = [F.col("run_instant"), *by_run_order()]
+    latest = keep_greatest(k, FACT_KEY, order, carry=["line", "object_path", "line_no"])
+    first = k.groupBy(*FACT_KEY).agg(F.min("run_instant").alias("first_run"))
+    survivors = latest.join(first, list(FACT_KEY))
+    return Batch(full_rows(survivors, F.col("first_run")), null_key_rejects(bad))
