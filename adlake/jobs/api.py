@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlake.functions import localtime as lt
 from adlake.functions.instants import parse_iso_instant
+from adlake.jobs import sqlparts as _q
 from adlake.jobs.common import new_run, tables
 from adlake.operators.entities import normalize_ad_account as normalize_account_op, normalize_campaign as normalize_campaign_op
 from adlake.operators.shape import as_fields
-from adlake.schemas import INSIGHT_LEAD
+from adlake.schemas import CAMPAIGN_FIELDS, INSIGHT_LEAD
 from adlake.session import ZONE
 from adlake.sinks import tables as sinks
 from adlake.sources import api, sheet
@@ -205,3 +206,85 @@ SELECT request_id, page_index,
        strftime(timezone('Asia/Ho_Chi_Minh', to_timestamp(requested_until)), '%Y-%m-%d %H:%M:%S') AS until_sql
 FROM api_pages WHERE requested_until IS NOT NULL
 """
+
+PAGED_API_SCAN_SQL = f"""
+WITH c AS (SELECT request_id, bool_and(status = 200) AS chain_ok, count(*)::INT AS pages_in_chain
+           FROM api_pages GROUP BY request_id)
+SELECT p.request_id, p.page_index, p.status, c.chain_ok, c.pages_in_chain, {_q.redact(_q.cursor('p'))} AS next_url, p.body
+FROM api_pages p JOIN c ON c.request_id = p.request_id
+"""
+
+ACCOUNT_DISCOVERY_SQL = _q.ACCOUNTS
+
+CAMPAIGN_FANOUT_SQL = f"""
+SELECT run_id, system_user_id, account_id, json_extract_string(e, '$.id') AS campaign_id,
+       coalesce(json_array_length(json_extract(e, '$.insights.data')) > 0, false) AS has_insights, page_index
+FROM ({_q.CAMPAIGN_ELEMENTS})
+"""
+
+PAGE_CURSOR_CUTOFF_SQL = rf"""
+WITH p AS (SELECT request_id, page_index, status, requested_until, {_q.cursor()} AS nxt FROM api_pages),
+s AS (SELECT *, nxt IS NULL OR coalesce(requested_until IS NOT NULL
+        AND TRY_CAST(nullif(regexp_extract(nxt, '[?&]until=(\d+)', 1), '') AS BIGINT) >= requested_until, false) AS stop
+      FROM p),
+c AS (SELECT request_id, min(CASE WHEN stop THEN page_index END) AS cut FROM s GROUP BY request_id)
+SELECT s.request_id, s.page_index, s.status FROM s JOIN c ON c.request_id = s.request_id
+WHERE c.cut IS NULL OR s.page_index <= c.cut
+"""
+
+UNWRAP_PAGE_ENVELOPE_SQL = r"""
+WITH p AS (
+  SELECT request_id, page_index,
+         CASE WHEN regexp_matches(request_path, '^act_[^/]+/campaigns$') THEN json_extract(body, '$.data')
+              WHEN request_path = 'me?fields=adaccounts' THEN json_extract(body, '$.adaccounts')
+              ELSE body::JSON END AS payload
+  FROM api_pages WHERE status = 200),
+i AS (
+  SELECT request_id, page_index,
+         CASE WHEN payload IS NULL THEN ['{}'::JSON] WHEN json_type(payload) = 'ARRAY' THEN json_extract(payload, '$[*]')
+              ELSE [payload] END AS items
+  FROM p)
+SELECT request_id, page_index, unnest(range(1, len(items) + 1))::INT AS item_no, unnest(items)::VARCHAR AS item FROM i
+"""
+
+FLATTEN_INSIGHTS_SQL = f"""
+WITH c AS (SELECT request_id, page_index, unnest(json_extract(body, '$.data[*]')) AS e FROM api_pages
+           WHERE regexp_matches(request_path, '^act_[^/]+/campaigns$') AND status = 200),
+r AS (SELECT request_id, page_index, unnest(json_extract(e, '$.insights.data[*]')) AS r FROM c
+      WHERE json_type(e, '$.insights.data') = 'ARRAY'),
+f AS (SELECT request_id, page_index, {_q.insight_record_cols()} FROM r)
+{_q.present_scan('f', ('request_id', 'page_index'))}
+"""
+
+_LANDED = f"""
+WITH c AS (SELECT * FROM ({_q.CAMPAIGN_ELEMENTS}) WHERE system_user_id IN ({_q.CONFIGURED})),
+r AS (SELECT run_id, system_user_id, unnest(json_extract(e, '$.insights.data[*]')) AS r FROM c
+      WHERE json_type(e, '$.insights.data') = 'ARRAY'),
+f AS (SELECT run_id, system_user_id, {_q.insight_record_cols()} FROM r)
+{_q.present_scan('f', ('run_id', 'system_user_id'))}
+"""
+EXTRACT_TO_LANDING_SQL = _LANDED
+JSONL_LANDING_WRITE_SQL = _LANDED
+
+EMPTY_SOURCE_MARKER_SQL = f"""
+WITH s AS (SELECT DISTINCT run_id, system_user_id FROM api_pages WHERE system_user_id IN ({_q.SHEET_IDS})),
+y AS (SELECT DISTINCT run_id, system_user_id FROM ({_q.CAMPAIGN_ELEMENTS}))
+SELECT s.run_id, NULL::VARCHAR AS campaign_id,
+       TRY_CAST(regexp_extract(s.run_id, '__(.+)$', 1) AS TIMESTAMPTZ)::TIMESTAMP AS date_start,
+       TRY_CAST(regexp_extract(s.run_id, '__(.+)$', 1) AS TIMESTAMPTZ)::TIMESTAMP AS date_stop,
+       s.system_user_id AS bm_id, NULL::VARCHAR AS ad_account_id, 'EMPTY' AS data_status
+FROM s ANTI JOIN y ON y.run_id = s.run_id AND y.system_user_id = s.system_user_id
+"""
+
+DATETIME_TO_EPOCH_SQL = f"""
+WITH p AS (SELECT payload_id, CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.start_time') END AS s
+           FROM campaign_payloads),
+t AS (SELECT payload_id, {_q.iso('s')} AS ts, {_q.iso("substr(s, 1, 10) || 'T00:00:00+07:00'")} AS day FROM p)
+SELECT payload_id, epoch_ms(ts) AS start_epoch_ms, trunc(epoch_us(ts) / 1000000)::BIGINT AS start_epoch_s,
+       CASE WHEN ts IS NOT NULL THEN epoch_ms(day) END AS start_day_epoch_ms
+FROM t
+"""
+
+NORMALIZE_CAMPAIGN_SQL = _q.normalized_entities(
+    CAMPAIGN_FIELDS, {"status": None, "budget": "5000"}
+)

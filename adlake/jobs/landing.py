@@ -313,3 +313,67 @@ WHERE NOT regexp_matches(line, '^\s*$')
 JSONL_SCHEMA_SCAN_SQL = f"WITH {_q.parsed_lines()}\n{_q.present_scan('p')}"
 UNION_BATCHES_SQL = f"WITH {_q.parsed_lines('object_path IN (' + _q.LATEST_PER_PREFIX + ')')}\n{_q.present_scan('p')}"
 STAMP_EXTRACTION_TIME_SQL = f"WITH {_q.parsed_lines()}\nSELECT object_path, line_no, {_q.AS_OF} AS extraction_timestamp FROM p"
+
+AUDIT_TIME_COLUMNS_SQL = r"""
+SELECT object_path, epoch_ms(TIMESTAMPTZ '2026-12-01 00:00:00.25+00') AS run_epoch_ms,
+       TIMESTAMP '2026-12-01 00:00:00.25' AS run_utc,
+       timezone('Asia/Ho_Chi_Minh', TIMESTAMPTZ '2026-12-01 00:00:00.25+00') AS run_local,
+       '2026-12-01T00:00:00Z' AS run_z, '2026-12-01 07:00:00' AS run_sql, DATE '2026-12-01' AS run_local_date
+FROM landing_files
+"""
+
+RAW_TEXT_SCAN_SQL = r"""
+WITH t AS (
+  SELECT f.object_path,
+         regexp_replace(regexp_replace(coalesce(string_agg(l.line || chr(10), '' ORDER BY l.line_no), ''),
+                                       '^[ \t\r\n]+', ''), '[ \t\r\n]+$', '') AS text
+  FROM landing_files f LEFT JOIN landing_lines l ON l.object_path = f.object_path GROUP BY f.object_path),
+s AS (SELECT object_path, string_split(text, chr(10)) AS pieces FROM t)
+SELECT object_path, unnest(range(1, len(pieces) + 1))::INT AS piece_no, unnest(pieces) AS text FROM s
+"""
+
+_KNOWN_LIST = "[" + ", ".join(f"'{f}'" for f in _q.INSIGHT_FIELDS) + "]"
+
+LANDING_FIELD_CONFORMANCE_SQL = rf"""
+WITH l AS (
+  SELECT object_path, regexp_matches(line, '^\s*$') AS blank,
+         NOT regexp_matches(line, '^\s*$') AND coalesce({_q.IS_OBJ}, false) AS obj, line
+  FROM landing_lines),
+c AS (
+  SELECT object_path, count(*) AS line_count,
+         sum(CASE WHEN blank THEN 1 ELSE 0 END) AS blank_lines,
+         sum(CASE WHEN NOT blank AND NOT obj THEN 1 ELSE 0 END) AS malformed_lines,
+         sum(CASE WHEN obj AND len(list_filter(json_keys(line), lambda k: NOT list_contains({_KNOWN_LIST}, k))) > 0
+                  THEN 1 ELSE 0 END) AS unknown_key_lines,
+         sum(CASE WHEN obj AND len(list_intersect(list_distinct(json_keys(line)), {_KNOWN_LIST})) < {len(_q.INSIGHT_FIELDS)}
+                  THEN 1 ELSE 0 END) AS incomplete_lines,
+         sum(CASE WHEN obj AND coalesce(json_extract_string(line, '$.data_status') = 'EMPTY', false) THEN 1 ELSE 0 END) AS marker_lines
+  FROM l GROUP BY object_path)
+SELECT f.object_path, coalesce(line_count, 0)::BIGINT AS line_count, coalesce(blank_lines, 0)::BIGINT AS blank_lines,
+       coalesce(malformed_lines, 0)::BIGINT AS malformed_lines, coalesce(unknown_key_lines, 0)::BIGINT AS unknown_key_lines,
+       coalesce(incomplete_lines, 0)::BIGINT AS incomplete_lines, coalesce(marker_lines, 0)::BIGINT AS marker_lines
+FROM landing_files f LEFT JOIN c ON c.object_path = f.object_path
+"""
+
+
+def _coerce_sql(c: str, kind: str) -> str:
+    if kind == "bigint":
+        return rf"CASE WHEN regexp_matches({c}, '^[+-]?\d+$') THEN TRY_CAST({c} AS BIGINT) END"
+    if kind == "decimal":
+        return (rf"CASE WHEN regexp_matches({c}, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN "
+                rf"CASE WHEN regexp_matches({c}, '[eE]') THEN TRY_CAST(TRY_CAST({c} AS DOUBLE) AS DECIMAL(38,9)) "
+                rf"ELSE TRY_CAST({c} AS DECIMAL(38,9)) END END")
+    if kind == "timestamp":
+        return _q.iso(c)
+    return f"CASE WHEN {c} <> 'nan' THEN {c} END"
+
+
+_COERCE_KINDS = {"campaign_id": "string", "impressions": "bigint", "reach": "bigint", "clicks": "bigint",
+                 "spend": "decimal", "ctr": "decimal", "cpm": "decimal", "frequency": "decimal",
+                 "date_start": "timestamp", "updated_time": "timestamp", "account_name": "string", "objective": "string"}
+
+COERCE_TO_SCHEMA_SQL = (
+    f"WITH {_q.parsed_lines()}\nSELECT object_path, line_no, "
+    + ", ".join(f"{_coerce_sql(c, k)} AS {c}" for c, k in _COERCE_KINDS.items())
+    + " FROM p"
+)

@@ -172,3 +172,12 @@ SELECT run_id, strftime(h - INTERVAL 1 DAY, '%d/%m/%Y %H:%M:%S') AS window_start
                                AND timezone('Asia/Ho_Chi_Minh', h) + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND) AS objects_in_window
 FROM w
 """
+
+PARSE_AND_FORMAT_DATETIMES_SQL = r"""
+WITH r AS (SELECT run_id, timezone('Asia/Ho_Chi_Minh', start_date) AS s,
+                  coalesce(end_date, TIMESTAMPTZ '2026-12-01 00:00:00+00')::TIMESTAMP AS e FROM dag_runs)
+SELECT run_id, strftime(s, '%Y-%m-%d %H:%M:%S') AS start_sql, strftime(e, '%Y-%m-%dT%H:%M:%SZ') AS end_z,
+       strftime(s, '%d/%m/%Y %H:%M:%S') AS start_dayfirst,
+       strftime(strptime(strftime(s, '%d/%m/%Y %H:%M:%S'), '%d/%m/%Y %H:%M:%S'), '%Y-%m-%dT%H:%M:%S.%f') AS start_rewritten
+FROM r
+"""

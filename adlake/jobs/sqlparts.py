@@ -119,3 +119,85 @@ m AS (
   FULL JOIN (SELECT *, true AS s__p FROM {batch_src} WHERE {keys_set()}) s ON {on}
   UNION ALL SELECT * FROM tg WHERE NOT ({keys_set()})
   UNION ALL SELECT {null_batch} FROM {batch_src} WHERE NOT ({keys_set()}))"""
+
+
+def redact(expr: str) -> str:
+    return rf"""regexp_replace({expr}, '(access_token=)[^&"\s]+', '\1REDACTED', 'g')"""
+
+
+def cursor(alias: str = "") -> str:
+    a = f"{alias}." if alias else ""
+    return (
+        f"CASE WHEN json_valid({a}body) THEN CASE WHEN {a}request_path = 'me?fields=adaccounts' "
+        f"THEN json_extract_string({a}body, '$.adaccounts.paging.next') "
+        f"ELSE json_extract_string({a}body, '$.paging.next') END END"
+    )
+
+
+OK_CHAINS = "SELECT request_id FROM api_pages GROUP BY request_id HAVING bool_and(status = 200)"
+
+QUALIFIED = """SELECT DISTINCT run_id, system_user_id FROM api_pages
+  WHERE request_path = 'me' AND status = 200 AND json_valid(body)
+    AND coalesce(json_extract_string(body, '$.id'), '') <> ''"""
+
+ACCOUNTS = f"""SELECT DISTINCT a.run_id, a.system_user_id, a.account_id FROM (
+    SELECT run_id, system_user_id,
+           unnest(CASE WHEN json_extract(body, '$.adaccounts.data') IS NOT NULL
+                       THEN json_extract_string(body, '$.adaccounts.data[*].id')
+                       ELSE json_extract_string(body, '$.data[*].id') END) AS account_id
+    FROM api_pages WHERE request_path = 'me?fields=adaccounts' AND request_id IN ({OK_CHAINS})) a
+  JOIN ({QUALIFIED}) q ON q.run_id = a.run_id AND q.system_user_id = a.system_user_id
+  WHERE a.account_id IS NOT NULL"""
+
+CAMPAIGN_ELEMENTS = f"""SELECT c.run_id, c.system_user_id, c.account_id, c.page_index, c.e FROM (
+    SELECT run_id, system_user_id, regexp_extract(request_path, '^([^/]+)/campaigns$', 1) AS account_id, page_index,
+           unnest(json_extract(body, '$.data[*]')) AS e
+    FROM api_pages WHERE regexp_matches(request_path, '^act_[^/]+/campaigns$') AND request_id IN ({OK_CHAINS})) c
+  JOIN ({ACCOUNTS}) d ON d.run_id = c.run_id AND d.system_user_id = c.system_user_id AND d.account_id = c.account_id"""
+
+SHEET_IDS = """SELECT DISTINCT trim(cells[1]) AS system_user_id FROM source_sheet
+  WHERE sheet_row > (SELECT min(sheet_row) FROM source_sheet)"""
+
+CONFIGURED = """SELECT DISTINCT trim(cells[1]) AS system_user_id FROM source_sheet
+  WHERE sheet_row > (SELECT min(sheet_row) FROM source_sheet) AND trim(cells[1]) <> '' AND cells[2] <> ''"""
+
+
+def insight_record_cols(src: str = "r") -> str:
+    return ", ".join(f"json_extract_string({src}, '$.{f}') AS {f}" for f in INSIGHT_FIELDS)
+
+
+def run_instant_sql(path: str = "object_path") -> str:
+    """Instant of the run that wrote an object, from its path (ads2 folder, or ads1 date plus HHMM at +07:00)."""
+    return (
+        rf"CASE WHEN regexp_matches({path}, '^ads2/[^/]+/[^/]+\.jsonl$') "
+        rf"THEN TRY_CAST(regexp_extract({path}, '^ads2/([^/]+)/', 1) AS TIMESTAMPTZ) "
+        rf"WHEN regexp_matches({path}, '^ads1/\d{{4}}-\d{{2}}-\d{{2}}/[^/]+-\d{{4}}\.jsonl$') "
+        rf"THEN TRY_CAST(regexp_extract({path}, '^ads1/(\d{{4}}-\d{{2}}-\d{{2}})/', 1) || ' ' "
+        rf"|| regexp_extract({path}, '-(\d{{2}})\d{{2}}\.jsonl$', 1) || ':' "
+        rf"|| regexp_extract({path}, '-\d{{2}}(\d{{2}})\.jsonl$', 1) || ':00+07:00' AS TIMESTAMPTZ) END"
+    )
+
+
+def normalized_entities(known, overrides: dict, src: str = "campaign_payloads", keep=("payload_id",)) -> str:
+    """Entity payloads over `known` plus an extras map, overrides applied (values are JSON text or NULL)."""
+    def lit(v):
+        return "NULL" if v is None else "'" + str(v).replace("'", "''") + "'"
+
+    cols = []
+    for f in known:
+        if f in overrides:
+            cols.append(f"{lit(overrides[f])}::VARCHAR AS {f}")
+        else:
+            cols.append(f"CASE WHEN ok THEN json_extract_string(payload, '$.\"{f}\"') END AS {f}")
+    excluded = "[" + ", ".join(f"'{k}'" for k in list(known) + [k for k in overrides if k not in known]) + "]"
+    payload_extras = (
+        f"CASE WHEN ok THEN list_transform(list_filter(json_keys(payload), lambda k: NOT list_contains({excluded}, k)), "
+        f"lambda k: struct_pack(key := k, value := json_extract_string(payload, '$.\"' || k || '\"'))) ELSE [] END"
+    )
+    over = [k for k in overrides if k not in known]
+    over_list = "[" + ", ".join(f"struct_pack(key := '{k}', value := {lit(overrides[k])}::VARCHAR)" for k in over) + "]"
+    extras = f"map_from_entries(list_concat({payload_extras}, {over_list}))" if over else f"map_from_entries({payload_extras})"
+    return (
+        f"SELECT {', '.join(keep)}, {', '.join(cols)}, {extras} AS extras "
+        f"FROM (SELECT *, coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS ok FROM {src})"
+    )

@@ -14,7 +14,7 @@ from adlake.operators.entities import normalize_campaign
 from adlake.operators.merge import merge_upsert as merge_frames
 from adlake.operators.shape import align_to_schema as align_op, as_fields, normalize_for_append as normalize_op
 from adlake.plans import load
-from adlake.schemas import FACT_COLUMNS, FACT_KEY, FACT_LEAD, FACT_SCHEMA, MONTH_COLUMN, STAMP_COLUMN
+from adlake.schemas import CAMPAIGN_FIELDS, FACT_COLUMNS, FACT_KEY, FACT_LEAD, FACT_SCHEMA, MONTH_COLUMN, STAMP_COLUMN
 from adlake.session import ZONE
 from adlake.sinks import tables as sinks
 from adlake.sinks.fs import remove_owned
@@ -329,3 +329,71 @@ STALE_UPDATE_REPORT_SQL = (
     "AND t.date_start::TIMESTAMP = b.date_start AND t.date_stop::TIMESTAMP = b.date_stop "
     "WHERE b.updated_time < t.updated_time::TIMESTAMP"
 )
+
+ALIGN_TO_SCHEMA_SQL = (
+    f"WITH {_q.parsed_lines()},\n"
+    f"k AS (SELECT object_path, line_no, line, {_q.typed()} FROM p),\n"
+    "a AS (SELECT " + ", ".join(c if c in ("campaign_id", "date_start", "date_stop", "spend") else f"NULL AS {c}" for c in FACT_COLUMNS)
+    + " FROM k)\n" + _q.present_fact("a")
+)
+
+MONTH_PARTITIONED_TABLE_SQL = f"WITH t AS ({_q.target_typed()})\n{_q.present_fact('t', with_month=True)}"
+
+LOAD_AUDIT_COUNTS_SQL = (
+    f"WITH {_q.batch(_q.NEWEST_RUN, by_object=False)},\n{_q.merge()},\n"
+    f"o AS ({_q.NEWEST_RUN}),\n"
+    r"""s AS (
+  SELECT regexp_extract(o.object_path, '/([^/]+)\.jsonl$', 1) AS system_user_id,
+         count(l.line_no) AS n
+  FROM o LEFT JOIN landing_lines l ON l.object_path = o.object_path AND NOT regexp_matches(l.line, '^\s*$')
+  GROUP BY 1)
+SELECT 'source' AS scope, system_user_id, n AS row_count FROM s
+UNION ALL SELECT 'rejected', NULL, count(*) FROM k WHERE NOT (""" + _q.keys_set() + """)
+UNION ALL SELECT 'staged', NULL, count(*) FROM b
+UNION ALL SELECT 'target_after', NULL, count(*) FROM m
+"""
+)
+
+HISTORY_REPLAY_LOAD_SQL = (
+    f"WITH {_q.parsed_lines()},\n"
+    f"k AS (SELECT object_path, line_no, line, {_q.typed()} FROM p),\n"
+    f"ru AS (SELECT object_path, ({_q.run_instant_sql()})::TIMESTAMP AS run_instant FROM landing_files),\n"
+    f"kr AS (SELECT k.*, ru.run_instant FROM k JOIN ru ON ru.object_path = k.object_path "
+    f"WHERE ru.run_instant IS NOT NULL AND {_q.keys_set('k')}),\n"
+    "w AS (SELECT *, row_number() OVER (PARTITION BY campaign_id, date_start, date_stop ORDER BY run_instant DESC, "
+    "updated_time DESC NULLS LAST, line DESC, object_path DESC, line_no ASC) AS rn, "
+    "min(run_instant) OVER (PARTITION BY campaign_id, date_start, date_stop) AS first_run FROM kr),\n"
+    "b AS (SELECT " + ", ".join("first_run AS extraction_timestamp" if c == STAMP_COLUMN else c for c in FACT_COLUMNS)
+    + " FROM w WHERE rn = 1),\n" + _q.merge() + "\n" + _q.present_fact("m")
+)
+
+_DIM_COLUMNS = ["payload_id", "fetched_at"] + list(CAMPAIGN_FIELDS) + ["extras"]
+_DIM_CASES = ", ".join(
+    f"CASE WHEN t.t__p THEN t.{c} ELSE s.{c} END AS {c}" if c in ("id", "created_time")
+    else f"CASE WHEN s.s__p THEN s.{c} ELSE t.{c} END AS {c}" for c in _DIM_COLUMNS
+)
+CAMPAIGN_DIMENSION_UPSERT_SQL = f"""
+WITH n AS ({_q.normalized_entities(CAMPAIGN_FIELDS, {},
+                                     keep=("payload_id", "fetched_at::TIMESTAMP AS fetched_at"))}),
+e AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+      FROM n WHERE fetched_at < TIMESTAMP '2026-11-01 00:00:00') WHERE rn = 1),
+b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+      FROM n WHERE fetched_at >= TIMESTAMP '2026-11-01 00:00:00') WHERE rn = 1)
+SELECT {_DIM_CASES}
+FROM (SELECT *, true AS t__p FROM e WHERE id IS NOT NULL) t
+FULL JOIN (SELECT *, true AS s__p FROM b WHERE id IS NOT NULL) s ON t.id = s.id
+UNION ALL SELECT {', '.join(_DIM_COLUMNS)} FROM e WHERE id IS NULL
+UNION ALL SELECT {', '.join(_DIM_COLUMNS)} FROM b WHERE id IS NULL
+"""
+
+
+def _profile_row(name: str) -> str:
+    return (f"SELECT '{name}' AS table_name, true AS exists, "
+            f"(SELECT list(column_name ORDER BY column_index) FROM duckdb_columns() WHERE table_name = '{name}') AS column_names, "
+            f"(SELECT count(*) FROM {name}) AS row_count")
+
+
+TABLE_PROFILE_SQL = (
+    " UNION ALL ".join(_profile_row(n) for n in ("campaign_metrics", "landing_files", "landing_lines", "api_pages"))
+    + " UNION ALL SELECT 'campaign_metrics_tmp', false, NULL, NULL"
+)

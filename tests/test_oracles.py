@@ -73,3 +73,47 @@ def test_load_matches_reference_sql(spark, folder, name):
     job, sql = LOAD_CASES[name]
     df = job(spark, folder)
     assert rows_of_spark(df) == rows_of_sql(duck(folder), sql, df.columns)
+
+
+MORE_CASES = {
+    "paged_api_scan": (api.paged_api_scan, api.PAGED_API_SCAN_SQL),
+    "account_discovery": (api.account_discovery, api.ACCOUNT_DISCOVERY_SQL),
+    "campaign_fanout": (api.campaign_fanout, api.CAMPAIGN_FANOUT_SQL),
+    "page_cursor_cutoff": (api.page_cursor_cutoff, api.PAGE_CURSOR_CUTOFF_SQL),
+    "unwrap_page_envelope": (api.unwrap_page_envelope, api.UNWRAP_PAGE_ENVELOPE_SQL),
+    "flatten_insights": (api.flatten_insights, api.FLATTEN_INSIGHTS_SQL),
+    "extract_to_landing": (api.extract_to_landing, api.EXTRACT_TO_LANDING_SQL),
+    "jsonl_landing_write": (api.jsonl_landing_write, api.JSONL_LANDING_WRITE_SQL),
+    "empty_source_marker": (api.empty_source_marker, api.EMPTY_SOURCE_MARKER_SQL),
+    "datetime_to_epoch": (api.datetime_to_epoch, api.DATETIME_TO_EPOCH_SQL),
+    "parse_and_format_datetimes": (runs.parse_and_format_datetimes, runs.PARSE_AND_FORMAT_DATETIMES_SQL),
+    "audit_time_columns": (landing.audit_time_columns, landing.AUDIT_TIME_COLUMNS_SQL),
+    "raw_text_scan": (landing.raw_text_scan, landing.RAW_TEXT_SCAN_SQL),
+    "landing_field_conformance": (landing.landing_field_conformance, landing.LANDING_FIELD_CONFORMANCE_SQL),
+    "coerce_to_schema": (landing.coerce_to_schema, landing.COERCE_TO_SCHEMA_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_match_reference_sql(spark, folder, name):
+    job, sql = MORE_CASES[name]
+    df = job(spark, folder)
+    assert rows_of_spark(df) == rows_of_sql(duck(folder), sql, df.columns)
+
+
+LAST_CASES = {
+    "align_to_schema": (warehouse.align_to_schema, warehouse.ALIGN_TO_SCHEMA_SQL),
+    "month_partitioned_table": (warehouse.month_partitioned_table, warehouse.MONTH_PARTITIONED_TABLE_SQL),
+    "load_audit_counts": (warehouse.load_audit_counts, warehouse.LOAD_AUDIT_COUNTS_SQL),
+    "history_replay_load": (warehouse.history_replay_load, warehouse.HISTORY_REPLAY_LOAD_SQL),
+    "campaign_dimension_upsert": (warehouse.campaign_dimension_upsert, warehouse.CAMPAIGN_DIMENSION_UPSERT_SQL),
+    "table_profile": (warehouse.table_profile, warehouse.TABLE_PROFILE_SQL),
+    "normalize_campaign": (api.normalize_campaign, api.NORMALIZE_CAMPAIGN_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LAST_CASES))
+def test_last_match_reference_sql(spark, folder, name):
+    job, sql = LAST_CASES[name]
+    df = job(spark, folder)
+    assert rows_of_spark(df) == rows_of_sql(duck(folder), sql, df.columns)
