@@ -12,13 +12,14 @@ from adlake.operators import quality
 from adlake.operators.dedup import keep_greatest
 from adlake.operators.entities import normalize_campaign
 from adlake.operators.merge import merge_upsert as merge_frames
-from adlake.operators.shape import align_to_schema as align_op, as_fields, normalize_for_append as normalize_op
+from adlake.operators.shape import align_to_schema as align_op, as_fields, as_instant, normalize_for_append as normalize_op
 from adlake.plans import load
 from adlake.schemas import CAMPAIGN_FIELDS, FACT_COLUMNS, FACT_KEY, FACT_LEAD, FACT_SCHEMA, MONTH_COLUMN, STAMP_COLUMN
 from adlake.session import ZONE
 from adlake.sinks import tables as sinks
 from adlake.sinks.fs import remove_owned
 from adlake.sources import landing
+from adlake.sources.catalog import profile_tables, register_existing, run_sql
 
 MONTH_LEAD = (*FACT_LEAD, MONTH_COLUMN)
 
@@ -237,8 +238,6 @@ DIMENSION_SPLIT = "2026-11-01T00:00:00Z"
 
 def campaign_dimension_upsert(spark: SparkSession, folder: str, split=DIMENSION_SPLIT) -> DataFrame:
     """The campaign table after later fetches are upserted by id; `created_time` is insert-only."""
-    from adlake.operators.shape import as_instant
-
     (payloads,) = tables(spark, folder, "campaign_payloads")
     norm = normalize_campaign(payloads, keep=("payload_id", "fetched_at"))
     cut = as_instant(split)
@@ -259,8 +258,6 @@ def campaign_dimension_upsert(spark: SparkSession, folder: str, split=DIMENSION_
 def table_profile(spark: SparkSession, folder: str,
                   names=("campaign_metrics", "landing_files", "landing_lines", "api_pages", "campaign_metrics_tmp")) -> DataFrame:
     """Whether each named table exists, with its columns and row count."""
-    from adlake.sources.catalog import profile_tables, register_existing
-
     register_existing(spark, folder, names)
     return profile_tables(spark, names)
 
@@ -269,8 +266,6 @@ def sql_query(spark: SparkSession, folder: str,
               query: str = "SELECT account_currency, count(*) AS n_rows, count(DISTINCT campaign_id) AS n_campaigns "
                            "FROM campaign_metrics GROUP BY account_currency") -> DataFrame:
     """Caller-supplied SQL over the fact table; errors are raised, never swallowed."""
-    from adlake.sources.catalog import register_existing, run_sql
-
     register_existing(spark, folder, ["campaign_metrics"])
     return run_sql(spark, query)
 

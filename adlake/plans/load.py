@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 from adlake.functions.jsonline import is_blank, parse_insight, parse_object
 from adlake.operators.dedup import keep_greatest
@@ -26,6 +26,7 @@ from adlake.schemas import (
 )
 from adlake.sinks.fs import is_table, remove_owned
 from adlake.sinks.tables import overwrite_staging, write_month_partitioned
+from adlake.sources.landing import run_instant
 
 _ORDER_FIELDS = strings(("campaign_id", "date_start", "date_stop", "updated_time"))
 
@@ -157,8 +158,6 @@ def upsert_months(
 
 
 def _with_month(schema):
-    from pyspark.sql import types as T
-
     if MONTH_COLUMN in schema.fieldNames():
         return schema
     return T.StructType(list(schema.fields) + [T.StructField(MONTH_COLUMN, T.DateType(), True)])
@@ -241,13 +240,12 @@ def replay_runs(listing: DataFrame, lines: DataFrame) -> Batch:
     them. Rows are stamped with their key's first run; NULL-key rows are
     rejected.
     """
-    from adlake.sources.landing import run_instant
-
     runs = listing.select("object_path", run_instant(F.col("object_path")).alias("run_instant"))
     k = key_rows(lines).join(runs.filter(F.col("run_instant").isNotNull()), "object_path")
     k, bad = split_null_keys(k)
     order = [F.col("run_instant"), *by_run_order()]
-    latest = keep_greatest(k, FACT_KEY, order, carry=["line", "object_path", "line_no"])
-    first = k.groupBy(*FACT_KEY).agg(F.min("run_instant").alias("first_run"))
-    survivors = latest.join(first, list(FACT_KEY))
+    best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], "line", "object_path", "line_no"))
+    survivors = k.groupBy(*FACT_KEY).agg(best.alias("_b"), F.min("run_instant").alias("first_run")).select(
+        *FACT_KEY, "_b.line", "_b.object_path", "_b.line_no", "first_run"
+    )
     return Batch(full_rows(survivors, F.col("first_run")), null_key_rejects(bad))
