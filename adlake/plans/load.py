@@ -39,14 +39,14 @@ def key_rows(lines: DataFrame) -> DataFrame:
     return parse_timestamps(out, ("date_start", "date_stop", "updated_time"))
 
 
-def by_run_order() -> list[Column]:
+def by_run_order() -> list[Column | str]:
     """Within one run: latest `updated_time` (NULL last), then greatest line text, then the earliest line."""
-    return [F.col("updated_time"), F.col("line"), F.col("object_path"), -F.col("line_no")]
+    return ["updated_time", "line", "object_path", -F.col("line_no")]
 
 
-def by_object_order() -> list[Column]:
+def by_object_order() -> list[Column | str]:
     """Across runs: the most recently updated object, then greater path, then as within a run."""
-    return [F.col("updated_at"), F.col("object_path"), F.col("updated_time"), F.col("line"), -F.col("line_no")]
+    return ["updated_at", "object_path", "updated_time", "line", -F.col("line_no")]
 
 
 def full_rows(survivors: DataFrame, as_of, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -72,7 +72,7 @@ def prepare_batch(
     as_of,
     listing: DataFrame | None = None,
     reject_null_keys: bool = True,
-    order: list[Column] | None = None,
+    order: list[Column | str] | None = None,
 ) -> Batch:
     """Parse, type and stamp landed lines and keep one line per key.
 
@@ -243,8 +243,9 @@ def replay_runs(listing: DataFrame, lines: DataFrame) -> Batch:
     runs = listing.select("object_path", run_instant(F.col("object_path")).alias("run_instant"))
     k = key_rows(lines).join(runs.filter(F.col("run_instant").isNotNull()), "object_path")
     k, bad = split_null_keys(k)
-    order = [F.col("run_instant"), *by_run_order()]
-    best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], "line", "object_path", "line_no"))
+    order = ["run_instant", *by_run_order()]
+    best = F.max(F.struct(*[F.col(o) if isinstance(o, str) else o.alias(f"_o{i}") for i, o in enumerate(order)],
+                          "line_no"))
     survivors = k.groupBy(*FACT_KEY).agg(best.alias("_b"), F.min("run_instant").alias("first_run")).select(
         *FACT_KEY, "_b.line", "_b.object_path", "_b.line_no", "first_run"
     )
