@@ -60,28 +60,35 @@ def stale_updates(batch: DataFrame, target: DataFrame, keys: Sequence[str] = FAC
 def field_conformance(listing: DataFrame, lines: DataFrame, known: Sequence[str] = INSIGHT_FIELDS) -> DataFrame:
     """Per object: lines, blank, malformed, unknown-key, incomplete and EMPTY-marker lines.
 
-    Counted per object with one grouped aggregate (combined map-side), then
-    joined to the listing so zero-byte objects report zeros.
+    Each line's flags are computed once (the JSON checks sit behind a
+    one-element generator so they are not re-evaluated per aggregate), summed
+    per object with one grouped aggregate (combined map-side), then joined to
+    the listing so zero-byte objects report zeros.
     """
     known_arr = F.array(*[F.lit(k) for k in known])
     line = F.col("line")
-    blank = is_blank(line)
-    obj = ~blank & is_json_object(line)
-    keys = F.json_object_keys(line)
-    unknown = obj & F.exists(keys, lambda k: ~F.array_contains(known_arr, k))
-    incomplete = obj & (F.size(F.array_intersect(F.array_distinct(keys), known_arr)) < len(known))
-    marker = obj & F.coalesce(F.get_json_object(line, "$.data_status") == "EMPTY", F.lit(False))
-
-    def n(c: Column) -> Column:
+    checked = lines.select(
+        "object_path", "line",
+        F.explode(F.array(F.struct(is_blank(line).alias("blank"), is_json_object(line).alias("obj")))).alias("_c"),
+    ).select("object_path", "line", "_c.blank", (~F.col("_c.blank") & F.col("_c.obj")).alias("obj"))
+    keys = F.when(F.col("obj"), F.json_object_keys(line))
+    flags = checked.select(
+        "object_path", "blank", "obj",
+        F.coalesce(F.exists(keys, lambda k: ~F.array_contains(known_arr, k)), F.lit(False)).alias("unknown"),
+        F.coalesce(F.size(F.array_intersect(F.array_distinct(keys), known_arr)) < len(known), F.lit(False)).alias("incomplete"),
+        (F.col("obj") & F.coalesce(F.get_json_object(line, "$.data_status") == "EMPTY", F.lit(False))).alias("marker"),
+    )
+
+    def n(c) -> Column:
         return F.sum(F.when(c, 1).otherwise(0)).cast("long")
 
-    per = lines.groupBy("object_path").agg(
+    per = flags.groupBy("object_path").agg(
         F.count(F.lit(1)).alias("line_count"),
-        n(blank).alias("blank_lines"),
-        n(~blank & ~obj).alias("malformed_lines"),
-        n(unknown).alias("unknown_key_lines"),
-        n(incomplete).alias("incomplete_lines"),
-        n(marker).alias("marker_lines"),
+        n(F.col("blank")).alias("blank_lines"),
+        n(~F.col("blank") & ~F.col("obj")).alias("malformed_lines"),
+        n(F.col("unknown")).alias("unknown_key_lines"),
+        n(F.col("incomplete")).alias("incomplete_lines"),
+        n(F.col("marker")).alias("marker_lines"),
     )
     counts = ["line_count", "blank_lines", "malformed_lines", "unknown_key_lines", "incomplete_lines", "marker_lines"]
     out = listing.select("object_path").join(per, "object_path", "left")

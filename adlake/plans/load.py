@@ -32,9 +32,15 @@ _ORDER_FIELDS = strings(("campaign_id", "date_start", "date_stop", "updated_time
 
 
 def key_rows(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their typed key and `updated_time`, keeping the raw line."""
+    """Non-blank lines with their typed key and `updated_time`, keeping the raw line.
+
+    The parsed struct comes out of a one-element generator: filters on the
+    parsed keys (NULL-key rejects, for one) cannot be pushed beneath a
+    generator, so each line is parsed once, after any join that narrows the
+    lines, instead of the parse being inlined into every predicate.
+    """
     rows = lines.filter(~is_blank(F.col("line")))
-    rows = rows.select(*rows.columns, parse_object(F.col("line"), _ORDER_FIELDS).alias("_k"))
+    rows = rows.select(*rows.columns, F.explode(F.array(parse_object(F.col("line"), _ORDER_FIELDS))).alias("_k"))
     out = rows.select(*[c for c in rows.columns if c != "_k"], *[F.col("_k")[f].alias(f) for f in _ORDER_FIELDS.fieldNames()])
     return parse_timestamps(out, ("date_start", "date_stop", "updated_time"))
 
