@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlake.plans import load
@@ -44,12 +45,20 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, table: str, work: str,
                       rejects_dir: str) -> load.LoadReport:
-    """Parse, stamp, reject, deduplicate and upsert one micro-batch."""
+    """Parse, stamp, reject, deduplicate and upsert one micro-batch.
+
+    The micro-batch feeds several writes, so it is persisted for their
+    duration (its size is bounded by `maxFilesPerTrigger`) and released after.
+    """
     stamp = dt.datetime.now(dt.timezone.utc)
-    listing = lines.select("object_path", "updated_at").distinct()
-    batch = load.prepare_batch(lines.drop("updated_at"), stamp, listing=listing)
-    batch.rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
-    return load.load_batch(spark, load.Batch(batch.rows, None), table, f"{work}/batch-{batch_id}")
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        listing = lines.select("object_path", "updated_at").distinct()
+        batch = load.prepare_batch(lines.drop("updated_at"), stamp, listing=listing)
+        batch.rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
+        return load.load_batch(spark, load.Batch(batch.rows, None), table, f"{work}/batch-{batch_id}")
+    finally:
+        lines.unpersist()
 
 
 def run_ingest(
