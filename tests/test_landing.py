@@ -122,3 +122,12 @@ def test_duplicate_keys(spark):
     )
     r = quality.duplicate_keys(key_rows(lines)).first()
     assert (r["n_rows"], r["n_versions"], r["n_objects"], r["n_sources"]) == (4, 2, 3, 2)
+
+
+def test_lines_of_pushdown_and_join_agree(spark):
+    lines = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("c", 1, "z"), ("a", 2, "w")], LINES)
+    objects = spark.createDataFrame([("a", 1, ts(0), ts(0)), ("c", 1, ts(0), ts(0))], LISTING)
+    pushed = landing.lines_of(lines, objects)
+    joined = landing.lines_of(lines, objects, max_pushdown=0)
+    assert sorted(map(tuple, pushed.collect())) == sorted(map(tuple, joined.collect())) == [("a", 1, "x"), ("a", 2, "w"), ("c", 1, "z")]
+    assert "In(object_path" in pushed._jdf.queryExecution().executedPlan().toString()
