@@ -31,7 +31,7 @@ def source_sheet_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paged_api_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every recorded page with its chain verdict, page count and redacted next cursor."""
+    """Every recorded page with its chain status, page count and redacted next cursor."""
     (pages,) = tables(spark, folder, "api_pages")
     return api.scan_chains(pages)
 
