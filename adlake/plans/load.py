@@ -132,8 +132,8 @@ def upsert_months(
     """Upsert `batch` into the month-partitioned `table`, rewriting only the batch's months.
 
     Creates the table from the batch when it does not exist. Returns
-    (created, months touched). `work` is a folder this call may create and
-    remove.
+    (created, months touched). The merged months are staged in a new folder
+    under `work`, which this call removes once the swap is done.
     """
     batch = with_month(batch)
     if not is_table(spark, table):
@@ -224,14 +224,14 @@ def merge_partial_columns(
     if not is_table(spark, table):
         empty = spark.createDataFrame([], schema)
         write_month_partitioned(empty, table)
-    work = work or f"{table}-work-{uuid.uuid4().hex[:8]}"
+    own = f"{work or table + '-work'}/partial-{uuid.uuid4().hex[:8]}"
     try:
         return upsert_months(
-            spark, table, typed, work, keys=keys,
+            spark, table, typed, own, keys=keys,
             preserve=tuple(except_columns) + (STAMP_COLUMN,), reject_duplicates=True, schema=schema,
         )
     finally:
-        remove_owned(spark, work)
+        remove_owned(spark, own)
 
 
 def replay_runs(listing: DataFrame, lines: DataFrame) -> Batch:
