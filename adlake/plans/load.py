@@ -142,11 +142,7 @@ def upsert_months(
     months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
     if not months:
         return False, []
-    known = [m for m in months if m is not None]
-    touched = F.col(MONTH_COLUMN).isin(known) if known else F.lit(False)
-    if None in months:
-        touched = touched | F.col(MONTH_COLUMN).isNull()
-    target = spark.read.schema(_with_month(schema)).parquet(table).filter(touched).drop(MONTH_COLUMN)
+    target = pruned_target(spark, table, months, schema)
     merged = merge_upsert(target, batch.drop(MONTH_COLUMN), keys, preserve, reject_duplicates=reject_duplicates)
     stage = f"{work}/merged-{uuid.uuid4().hex[:8]}"
     try:
@@ -163,6 +159,15 @@ def upsert_months(
     return False, months
 
 
+def pruned_target(spark: SparkSession, table: str, months: list, schema=FACT_SCHEMA) -> DataFrame:
+    """The rows of `months` (None meaning the NULL month), read with a partition filter so no other month is scanned."""
+    known = [m for m in months if m is not None]
+    touched = F.col(MONTH_COLUMN).isin(known) if known else F.lit(False)
+    if None in months:
+        touched = touched | F.col(MONTH_COLUMN).isNull()
+    return spark.read.schema(_with_month(schema)).parquet(table).filter(touched).drop(MONTH_COLUMN)
+
+
 def _with_month(schema):
     if MONTH_COLUMN in schema.fieldNames():
         return schema
