@@ -35,11 +35,18 @@ def null_key_rejects(parsed: DataFrame, keys: Sequence[str] = FACT_KEY) -> DataF
 
 
 def duplicate_keys(parsed: DataFrame, keys: Sequence[str] = FACT_KEY) -> DataFrame:
-    """Keys carried by two or more rows, with their count of rows, distinct lines, objects and sources."""
-    ok = parsed.filter(~any_null(keys)).withColumn("_src", source_id(F.col("object_path")))
+    """Keys carried by two or more rows, with their count of rows, distinct lines, objects and sources.
+
+    Distinct lines are counted by their SHA-256 digest: each distinct count
+    ships its own copy of the row through the shuffle, and the digest keeps
+    that copy at 64 characters instead of the whole line.
+    """
+    ok = parsed.filter(~any_null(keys)).select(
+        *keys, "object_path", F.sha2(F.col("line"), 256).alias("_v"), source_id(F.col("object_path")).alias("_src")
+    )
     agg = ok.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("line").alias("n_versions"),
+        F.count_distinct("_v").alias("n_versions"),
         F.count_distinct("object_path").alias("n_objects"),
         F.count_distinct("_src").alias("n_sources"),
     )
