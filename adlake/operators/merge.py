@@ -30,6 +30,7 @@ def merge_upsert(
     keys: Sequence[str],
     preserve: Iterable[str] = (STAMP_COLUMN,),
     reject_duplicates: bool = False,
+    broadcast_batch: bool = False,
 ) -> DataFrame:
     """Upsert `batch` into `target` on `keys` and return the whole result, in target columns.
 
@@ -41,6 +42,12 @@ def merge_upsert(
 
     Rows with a NULL key cannot match, so they bypass the join: this keeps a
     mass of NULL keys from landing in one join partition.
+
+    With `broadcast_batch` (for a batch whose size the caller has checked)
+    the target is never shuffled: a left outer join against the broadcast
+    batch updates matched rows, a broadcast inner join finds the matched keys,
+    and an anti join of the two small sides yields the rows to insert. The
+    result equals the full outer join.
     """
     keys = list(keys)
     check_keys(target, keys, "target")
@@ -57,7 +64,16 @@ def merge_upsert(
         *[F.col(c).alias("s__" + c) for c in cols if c in have], F.lit(True).alias("s__present")
     )
     cond = [F.col("t__" + k) == F.col("s__" + k) for k in keys]
-    joined = t.join(s, cond, "full_outer")
+    if broadcast_batch:
+        updated = t.join(F.broadcast(s), cond, "left_outer")
+        matched = t.select(*[F.col("t__" + k) for k in keys]).join(F.broadcast(s.select(*["s__" + k for k in keys])), cond)
+        matched = matched.select(*[F.col("s__" + k) for k in keys]).distinct()
+        inserts = s.join(matched, ["s__" + k for k in keys], "left_anti")
+        for c in cols:
+            inserts = inserts.withColumn("t__" + c, F.lit(None).cast(types[c]))
+        joined = updated.unionByName(inserts.withColumn("t__present", F.lit(None).cast("boolean")))
+    else:
+        joined = t.join(s, cond, "full_outer")
 
     def pick(c: str) -> Column:
         tv = F.col("t__" + c)

@@ -119,6 +119,10 @@ def read_fact(spark: SparkSession, path: str, with_month_column: bool = False) -
     return df if with_month_column else df.select(*FACT_COLUMNS)
 
 
+# Largest batch (rows) that an upsert broadcasts; larger batches shuffle both sides.
+BROADCAST_BATCH_ROWS = 50_000
+
+
 def upsert_months(
     spark: SparkSession,
     table: str,
@@ -128,10 +132,13 @@ def upsert_months(
     preserve=(STAMP_COLUMN,),
     reject_duplicates: bool = False,
     schema=FACT_SCHEMA,
+    batch_rows: int | None = None,
 ) -> tuple[bool, list]:
     """Upsert `batch` into the month-partitioned `table`, rewriting only the batch's months.
 
-    Creates the table from the batch when it does not exist. Returns
+    Creates the table from the batch when it does not exist. A batch of at
+    most `BROADCAST_BATCH_ROWS` rows (counted, or passed as `batch_rows`) is
+    broadcast so the touched months are not shuffled. Returns
     (created, months touched). The merged months are staged in a new folder
     under `work`, which this call removes once the swap is done.
     """
@@ -143,7 +150,10 @@ def upsert_months(
     if not months:
         return False, []
     target = pruned_target(spark, table, months, schema)
-    merged = merge_upsert(target, batch.drop(MONTH_COLUMN), keys, preserve, reject_duplicates=reject_duplicates)
+    if batch_rows is None:
+        batch_rows = batch.count()
+    merged = merge_upsert(target, batch.drop(MONTH_COLUMN), keys, preserve, reject_duplicates=reject_duplicates,
+                          broadcast_batch=batch_rows <= BROADCAST_BATCH_ROWS)
     stage = f"{work}/merged-{uuid.uuid4().hex[:8]}"
     try:
         write_month_partitioned(merged, stage, mode="overwrite")
@@ -197,7 +207,7 @@ def load_batch(
         overwrite_staging(batch.rows, stage, obs)
         report.staged_rows = int(obs.get.get("rows", 0))
         staged = spark.read.schema(FACT_SCHEMA).parquet(stage)
-        report.created, report.months = upsert_months(spark, table, staged, work)
+        report.created, report.months = upsert_months(spark, table, staged, work, batch_rows=report.staged_rows)
     finally:
         remove_owned(spark, stage)
     report.target_rows = read_fact(spark, table).count()

@@ -94,3 +94,27 @@ def test_dedup_is_idempotent(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2), (None, 4), (None, 5)], "k string, v int")
     once = keep_greatest(df, ["k"], [F.col("v")])
     assert rows(keep_greatest(once, ["k"], [F.col("v")])) == rows(once)
+
+
+@settings(max_examples=8, deadline=None)
+@given(t=small, b=small)
+def test_broadcast_merge_equals_full_outer(spark, t, b):
+    sch = "id string, v string"
+    target = spark.createDataFrame(t, sch)
+    batch = keep_greatest(spark.createDataFrame(b, sch), ["id"], [F.col("v")])
+    for preserve in ((), ("v",)):
+        full = merge_upsert(target, batch, ["id"], preserve=preserve)
+        bcast = merge_upsert(target, batch, ["id"], preserve=preserve, broadcast_batch=True)
+        assert rows(bcast) == rows(full)
+
+
+def test_broadcast_merge_cases(spark):
+    target = spark.createDataFrame(
+        [("c1", D, D, "10", T0), ("c2", D, D, "20", T0), ("c3", D, D, "30", T0), (None, D, D, "1", T0), ("c1", D, D, "11", T0)], SCHEMA
+    )
+    batch = spark.createDataFrame(
+        [("c1", D, D, "15", T1), ("c2", D, D, None, T1), ("c4", D, D, "40", T1), (None, D, D, "2", T1)], SCHEMA
+    )
+    assert rows(merge_upsert(target, batch, KEYS, broadcast_batch=True)) == rows(merge_upsert(target, batch, KEYS))
+    p = merge_upsert(target, batch, KEYS, broadcast_batch=True)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in p and "FullOuter" not in p
