@@ -93,7 +93,7 @@ def merge_upsert(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFr
     listing, lines, fact = tables(spark, folder, "landing_files", "landing_lines", "campaign_metrics")
     run, table = _warehouse(spark, "merge_upsert", fact)
     batch = load.prepare_batch(lines, as_of, listing=listing, reject_null_keys=False)
-    load.upsert_months(spark, table, batch.rows, run)
+    load.load_batch(spark, batch, table, run)
     return as_fields(load.read_fact(spark, table), FACT_LEAD)
 
 
