@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, functions as F
 def body_rows(sheet: DataFrame, body_offset: int = 1) -> DataFrame:
     """Rows after the first `body_offset` rows in `sheet_row` order.
 
-    The cut-off is found with a top-k (each partition keeps only its
-    `body_offset` smallest rows) and applied as a filter, so the sheet is never
-    ranked in a single task.
+    The cut-off row number is found with a top-k (each partition keeps only
+    its `body_offset` smallest rows) and applied as a literal filter, which
+    reaches the scan; the sheet is never ranked in a single task.
     """
     if body_offset <= 0:
         return sheet
-    head = sheet.select("sheet_row").orderBy("sheet_row").limit(body_offset).agg(F.max("sheet_row").alias("cut"))
-    return sheet.join(F.broadcast(head), F.col("sheet_row") > F.col("cut")).drop("cut")
+    cut = sheet.select("sheet_row").orderBy("sheet_row").limit(body_offset).agg(F.max("sheet_row").alias("cut")).first()
+    if cut is None or cut["cut"] is None:
+        return sheet
+    return sheet.filter(F.col("sheet_row") > F.lit(cut["cut"]))
 
 
 def source_config(sheet: DataFrame, body_offset: int = 1) -> DataFrame:
