@@ -25,12 +25,19 @@ from adlake.plans import load
 from adlake.session import prepare
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                   recursive: bool = True) -> DataFrame:
     """Lines of landing objects as they arrive, with their object path and modification time.
 
-    Lines are split on LF only, so a legacy line keeps its trailing CR.
+    Lines are split on LF only, so a legacy line keeps its trailing CR. With
+    `recursive` (the default) objects are found at any depth, as in a bucket
+    laid out `<prefix>/<run>/<source>.jsonl`, and the object path is the
+    file's path; otherwise only `key=value` partition folders are descended
+    and an `object_path` partition column, when present, names the object.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.load(landing_dir)
@@ -69,6 +76,7 @@ def run_ingest(
     rejects_dir: str,
     work: str,
     max_files_per_trigger: int | None = None,
+    recursive: bool = True,
 ) -> int:
     """Process every available landing object, then stop; returns the number of micro-batches run."""
     prepare(spark)
@@ -79,7 +87,7 @@ def run_ingest(
         seen.append(batch_id)
 
     q = (
-        landing_stream(spark, landing_dir, max_files_per_trigger)
+        landing_stream(spark, landing_dir, max_files_per_trigger, recursive)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -1,12 +1,15 @@
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from adlake.operators import quality
+from adlake.plans import load
 from adlake.plans.load import key_rows, prepare_batch
-from adlake.schemas import INSIGHT_FIELDS
+from adlake.schemas import FACT_SCHEMA, INSIGHT_FIELDS
 from adlake.sources import landing
+from adlake.streaming.ingest import run_ingest
 
 LISTING = "object_path string, size_bytes bigint, created_at timestamp, updated_at timestamp"
 LINES = "object_path string, line_no int, line string"
@@ -133,3 +136,16 @@ def test_lines_of_pushdown_and_join_agree(spark, scratch):
     assert sorted(map(tuple, pushed.collect())) == sorted(map(tuple, joined.collect())) == [("a", 1, "x"), ("a", 2, "w"), ("c", 1, "z")]
     plan = pushed._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "In(object_path" in plan
+
+
+def test_stream_finds_objects_in_nested_folders(spark, scratch):
+    root = f"{scratch}/landing"
+    for run, src, cid in (("2026-11-01 07:00:00.000001+07:00", "u1", "c1"), ("2026-11-01 07:30:00.000001+07:00", "u2", "c2")):
+        d = os.path.join(root, "ads2", run)
+        os.makedirs(d)
+        with open(os.path.join(d, f"{src}.jsonl"), "w", encoding="utf-8") as f:
+            f.write(_line(campaign_id=cid, date_start="2026-10-01", date_stop="2026-11-01", spend="1") + "\n")
+    table = f"{scratch}/fact"
+    load.seed_fact_table(spark.createDataFrame([], FACT_SCHEMA), table)
+    run_ingest(spark, root, table, f"{scratch}/ckpt", f"{scratch}/rejects", f"{scratch}/work")
+    assert sorted(r["campaign_id"] for r in load.read_fact(spark, table).collect()) == ["c1", "c2"]
