@@ -21,17 +21,15 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
+from adlake.llm.buckets import KeyFilter, whole_groups
 from adlake.llm.storage import written
 from adlake.llm.words import mix, powers, utf8, window_hashes
 
-FILTER_BITS = 27  # three filters of 2^27 bits: 48 MB at any size of the corpus
-BITMAP_BITS = 15  # as Spark's bitmap functions cut them
 HOT_RUNS = 50_000
 SEGMENT_TOKENS = 1 << 18
-BUCKET_BYTES = 16 << 20
 _PLACE = np.uint64(4 * SEGMENT_TOKENS - 1)
-KEYS = "minimiser bigint, fingerprint bigint, doc bigint"
-FOUND = f"{KEYS}, digest bigint, at bigint, windows bigint, packed binary"
+KEYS = "key bigint, item bigint, doc bigint"
+FOUND = "minimiser bigint, fingerprint bigint, doc bigint, digest bigint, at bigint, windows bigint, packed binary"
 
 # Tokens of a batch of texts: their 64-bit values, each text's offsets in them, and each token's start and end byte.
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray | None]
@@ -83,10 +81,6 @@ def find_runs(values: np.ndarray, bounds: np.ndarray, kind: Windows) -> Iterator
         yield text[first], first + lo, count, grams[where[first]], prints
 
 
-def _slot(minimiser: np.ndarray) -> np.ndarray:
-    return (minimiser & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-
-
 def _count(kind: Windows):
     """Every run's minimiser and fingerprint, with its document."""
 
@@ -97,39 +91,12 @@ def _count(kind: Windows):
             for text, _, _, minimiser, prints in find_runs(values, bounds, kind):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(minimiser.view(np.int64)), pa.array(prints.view(np.int64)), pa.array(docs[text])],
-                    names=["minimiser", "fingerprint", "doc"],
+                    names=["key", "item", "doc"],
                 )
 
     return run
 
 
-class RunFilter:
-    """Fixed-size filters that tell repeated, mixed and hot minimisers; they may say yes in error, never no."""
-
-    def __init__(self, counted: DataFrame, repeated: Column):
-        per = counted.groupBy("minimiser").agg(
-            F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("runs"),
-            (F.min("fingerprint") < F.max("fingerprint")).alias("mixed"),
-        )
-        slot = F.col("minimiser").bitwiseAND((1 << FILTER_BITS) - 1)
-        position = slot.bitwiseAND((1 << BITMAP_BITS) - 1)
-        hot = F.col("mixed") & (F.col("runs") > HOT_RUNS)
-        rows = (
-            per.filter(repeated)
-            .groupBy(F.shiftright(slot, BITMAP_BITS).alias("part"))
-            .agg(*(F.bitmap_construct_agg(F.when(c, position)).alias(n) for n, c in (("any", F.lit(True)), ("mixed", F.col("mixed")), ("hot", hot))))
-        )
-        self.bits = np.zeros((3, 1 << (FILTER_BITS - 3)), dtype=np.uint8)
-        size = 1 << (BITMAP_BITS - 3)
-        for row in rows.toLocalIterator():
-            for k, name in enumerate(("any", "mixed", "hot")):
-                self.bits[k, row.part * size : (row.part + 1) * size] = np.frombuffer(row[name], dtype=np.uint8)
-
-    def tell(self, minimiser: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        slot = _slot(minimiser)
-        return tuple((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0 for bits in self.bits)
-
-
 def _find(kind: Windows, shared: Broadcast):
     """Runs that may repeat; the first of equal ones in a segment that may meet different runs has its packed string."""
 
@@ -168,24 +135,6 @@ def _find(kind: Windows, shared: Broadcast):
     return run
 
 
-def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by minimiser in tables of about BUCKET_BYTES that cut no bucket."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= BUCKET_BYTES:
-            table = pa.Table.from_batches(held).combine_chunks()
-            keys = table["minimiser"].to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held = table.slice(cut).to_batches()
-            size = 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -193,7 +142,7 @@ def _compare(kind: Windows, repeated: Compare):
     """For each distinct run the stretches of its windows that occur in another place of its bucket."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
+        for table in whole_groups(batches, "minimiser"):
             keys, prints, docs = (table[c].to_numpy() for c in ("minimiser", "fingerprint", "doc"))
             order = np.lexsort((docs, prints, keys))
             new = np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(prints[order]) != 0)])
@@ -224,12 +173,12 @@ def _compare(kind: Windows, repeated: Compare):
 def repeated_tokens(docs: DataFrame, kind: Windows, work: str, repeated: Column, whole: Column, compare: Compare) -> DataFrame:
     """Token ranges in repeated windows: (doc, digest, ranges of lo and hi), for documents that have any.
 
-    `docs` has doc, digest and text. `repeated` tells from low, high (documents) and runs whether a
+    `docs` has doc, digest and text. `repeated` tells from low, high (documents) and rows whether a
     minimiser's runs can repeat, `whole` from doc, first (the smallest document with the run) and copies
     whether a run is covered since another is equal; `compare` does the same for windows of different runs.
     """
     text_only = docs.select("doc", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(RunFilter(text_only.mapInArrow(_count(kind), KEYS), repeated))
+    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(text_only.mapInArrow(_count(kind), KEYS), repeated, HOT_RUNS))
     found = written(docs.select("doc", "digest", "text").mapInArrow(_find(kind, shared), FOUND), work, "runs")
     packed = found.filter("packed is not null").select("minimiser", "fingerprint", "doc", "packed")
     partial = (
@@ -242,6 +191,8 @@ def repeated_tokens(docs: DataFrame, kind: Windows, work: str, repeated: Column,
     places = found.select("minimiser", "fingerprint", "doc", "digest", "at", "windows")
     keys = ["minimiser", "fingerprint"]
     equal = places.groupBy(*keys).agg(F.min("doc").alias("first"), F.count("*").alias("copies")).join(partial, keys, "left")
+    # Read from a table, the join below can split the places of a run that very many documents share.
+    equal = written(equal, work, "equal")
     all_of_it = F.array(F.struct(F.lit(0).cast("bigint").alias("skip"), F.col("windows").alias("length")))
     parts = F.explode(F.when(whole, all_of_it).otherwise(F.col("parts"))).alias("part")
     stretches = places.join(equal, keys).select("doc", "digest", "at", parts)

@@ -66,7 +66,7 @@ def drop_repeated_substrings(docs: DataFrame) -> DataFrame:
     rows = keyed(docs)
     kind = Windows(_bytes, DEPTH_BYTES, MINIMISER_BYTES)
     work = run_dir(docs.sparkSession, "substrings")
-    ranges = repeated_tokens(rows, kind, work, F.col("runs") > 1, F.col("copies") > 1, _repeated)
+    ranges = repeated_tokens(rows, kind, work, F.col("rows") > 1, F.col("copies") > 1, _repeated)
     joined = rows.join(ranges.hint("shuffle_hash"), ["doc", "digest"], "left")
     return joined.select("doc_id", F.arrow_udf(_without, KEPT)("text", "ranges").alias("out")).select("doc_id", "out.*")
 
