@@ -137,7 +137,10 @@ def similar_items(rows: DataFrame, measure: Measure, work: str) -> DataFrame:
     hot = found.filter("signature is null").select("key", "item")
     low = written(hot.groupBy("key").agg(F.min("item").alias("b")), work, "hot")
     pairs = near.mapInArrow(_bucket_links(measure), "a bigint, b bigint").union(hot.join(low, "key").select(F.col("item").alias("a"), "b"))
-    members = components(pairs, f"{work}/candidates")
+    # An item has a few leads at most; linking equal sets of leads once leaves about one link for each item.
+    leads = written(pairs.filter("a != b").groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("leads")), work, "leads")
+    sets = leads.filter("size(leads) > 1").select("leads").distinct().select(F.explode("leads").alias("a"), F.get("leads", F.lit(0)).alias("b"))
+    members = components(leads.select("a", F.get("leads", F.lit(0)).alias("b")).union(sets), f"{work}/candidates")
 
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
