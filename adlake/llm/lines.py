@@ -57,7 +57,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     key, body = F.col(f"row.{doc_id}"), F.col(f"row.{text}")
     lines = F.split(body, "\n")
     windows = (
-        own.select(key.alias("id"), F.xxhash64(body).alias("digest"), F.explode(_windows(lines)).alias("w"))
+        own.select(key.alias("id"), F.xxhash64(body).alias("digest"), _windows(lines).alias("windows"))
+        .select("id", "digest", F.explode("windows").alias("w"))  # in a select of its own: no text is copied for each window
         .filter("w is not null")
         .select("id", "digest", "w.at", "w.a", "w.b")
     )
