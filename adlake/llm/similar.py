@@ -84,13 +84,21 @@ def _bucket_links(measure: Measure):
             signatures = np.frombuffer(b"".join(packed.to_pylist()), dtype=np.uint8).reshape(len(order), -1)
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
             pairs = set()
+            joined = np.arange(len(keys))  # the part of its bucket that an item is known to belong to
             for lo, hi in zip(cuts[:-1], cuts[1:]):
                 left = np.arange(lo, hi)
                 while len(left) > 1:
                     lead, left = left[0], left[1:]
-                    near, sure = measure.screen(signatures[lead], signatures[left])
-                    pairs.update((int(i), int(items[lead])) for i in items[left[near]])
-                    left = left[~sure]
+                    apart = np.flatnonzero(joined[left] != joined[lead])
+                    if not len(apart):
+                        break
+                    near, sure = measure.screen(signatures[lead], signatures[left[apart]])
+                    parts, one = np.unique(joined[left[apart[near]]], return_index=True)
+                    if len(parts):
+                        pairs.update((int(i), int(items[lead])) for i in items[left[apart[near]][one]])
+                        own = joined[lo:hi]
+                        own[np.isin(own, parts)] = joined[lead]
+                    left = np.delete(left, apart[sure])
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return run
