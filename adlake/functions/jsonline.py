@@ -21,7 +21,9 @@ def is_json_object(line) -> Column:
 
     The parser on its own stops after the first value, so trailing text is
     caught by parsing the line as the only element of an array: anything after
-    the object makes the array invalid or longer than one element.
+    the object makes the array invalid or longer than one element. Text that
+    closes the array itself, as in `{}],[{}`, fails as the only value of an
+    object.
     """
     c = _c(line)
     wrapped = F.concat(F.lit("["), c, F.lit("]"))
@@ -29,6 +31,7 @@ def is_json_object(line) -> Column:
         c.rlike(r"^\s*\{")
         & c.rlike(r"\}\s*$")
         & F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+        & F.coalesce(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))) == F.array(F.lit("v")), F.lit(False))
     )
 
 

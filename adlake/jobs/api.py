@@ -225,7 +225,7 @@ FROM ({_q.CAMPAIGN_ELEMENTS})
 PAGE_CURSOR_CUTOFF_SQL = rf"""
 WITH p AS (SELECT request_id, page_index, status, requested_until, {_q.cursor()} AS nxt FROM api_pages),
 s AS (SELECT *, nxt IS NULL OR coalesce(requested_until IS NOT NULL
-        AND TRY_CAST(nullif(regexp_extract(nxt, '[?&]until=(\d+)', 1), '') AS BIGINT) >= requested_until, false) AS stop
+        AND TRY_CAST(nullif(regexp_extract(nxt, 'until=(\d+)', 1), '') AS BIGINT) >= requested_until, false) AS stop
       FROM p),
 c AS (SELECT request_id, min(CASE WHEN stop THEN page_index END) AS cut FROM s GROUP BY request_id)
 SELECT s.request_id, s.page_index, s.status FROM s JOIN c ON c.request_id = s.request_id

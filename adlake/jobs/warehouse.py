@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from adlake.functions import localtime as lt
-from adlake.functions.jsonline import is_blank
+from adlake.functions.jsonline import is_blank, parse_object
 from adlake.jobs.common import REPORT_AS_OF, new_run, tables
 from adlake.jobs import sqlparts as _q
 from adlake.operators import quality
@@ -201,8 +201,7 @@ def align_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Typed keys plus `spend` of every landed row, padded to the fact table's 97 columns."""
     lines, fact = tables(spark, folder, "landing_lines", "campaign_metrics")
     rows = load.key_rows(lines)
-    spend = landing.scan_insight_lines(lines).select("object_path", "line_no", "spend")
-    part = rows.join(spend, ["object_path", "line_no"]).select(*FACT_KEY, "spend")
+    part = rows.select(*FACT_KEY, parse_object("line", T.StructType([T.StructField("spend", T.StringType())]))["spend"].alias("spend"))
     return as_fields(align_op(part, fact.schema), FACT_LEAD)
 
 
@@ -247,7 +246,7 @@ def campaign_dimension_upsert(spark: SparkSession, folder: str, split=DIMENSION_
 
     existing = latest(norm.filter(F.col("fetched_at") < cut))
     batch = latest(norm.filter(F.col("fetched_at") >= cut))
-    cols = norm.columns
+    cols = [*(c for c in norm.columns if c not in ("payload_id", "fetched_at")), "fetched_at"]
     merged = merge_frames(existing.select(*cols), batch.select(*cols), ["id"],
                           preserve=("created_time",), reject_duplicates=True)
     out = f"{new_run(spark, 'campaign_dimension_upsert')}/campaigns"
@@ -362,7 +361,7 @@ HISTORY_REPLAY_LOAD_SQL = (
     + " FROM w WHERE rn = 1),\n" + _q.merge() + "\n" + _q.present_fact("m")
 )
 
-_DIM_COLUMNS = ["payload_id", "fetched_at"] + list(CAMPAIGN_FIELDS) + ["extras"]
+_DIM_COLUMNS = [*CAMPAIGN_FIELDS, "extras", "fetched_at"]
 _DIM_CASES = ", ".join(
     f"CASE WHEN t.t__p THEN t.{c} ELSE s.{c} END AS {c}" if c in ("id", "created_time")
     else f"CASE WHEN s.s__p THEN s.{c} ELSE t.{c} END AS {c}" for c in _DIM_COLUMNS

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from adlake.functions.instants import parse_iso_instant
-from adlake.schemas import FACT_SCHEMA, MONTH_COLUMN, STAMP_COLUMN, TIME_FIELDS
+from adlake.schemas import MONTH_COLUMN, STAMP_COLUMN, TIME_FIELDS
 
 
 def as_instant(value) -> Column:
@@ -107,8 +107,3 @@ def as_fields(df: DataFrame, lead: Iterable[str]) -> DataFrame:
     for c in rest:
         pairs += [F.lit(c), F.col(c).cast("string")]
     return df.select(*lead, F.create_map(*pairs).alias("fields"))
-
-
-def fact_types() -> dict[str, T.DataType]:
-    """Column name to type of the fact table."""
-    return {f.name: f.dataType for f in FACT_SCHEMA.fields}

@@ -25,7 +25,7 @@ from adlake.schemas import (
     strings,
 )
 from adlake.sinks.fs import is_table, remove_owned
-from adlake.sinks.tables import overwrite_staging, write_month_partitioned
+from adlake.sinks.tables import overwrite_staging, spread, write_month_partitioned
 from adlake.sources.landing import run_instant
 
 _ORDER_FIELDS = strings(("campaign_id", "date_start", "date_stop", "updated_time"))
@@ -119,10 +119,6 @@ def read_fact(spark: SparkSession, path: str, with_month_column: bool = False) -
     return df if with_month_column else df.select(*FACT_COLUMNS)
 
 
-# Largest batch (rows) that an upsert broadcasts; larger batches shuffle both sides.
-BROADCAST_BATCH_ROWS = 50_000
-
-
 def upsert_months(
     spark: SparkSession,
     table: str,
@@ -132,15 +128,14 @@ def upsert_months(
     preserve=(STAMP_COLUMN,),
     reject_duplicates: bool = False,
     schema=FACT_SCHEMA,
-    batch_rows: int | None = None,
 ) -> tuple[bool, list]:
     """Upsert `batch` into the month-partitioned `table`, rewriting only the batch's months.
 
-    Creates the table from the batch when it does not exist. A batch of at
-    most `BROADCAST_BATCH_ROWS` rows (counted, or passed as `batch_rows`) is
-    broadcast so the touched months are not shuffled. Returns
+    Creates the table from the batch when it does not exist. Returns
     (created, months touched). The merged months are staged in a new folder
-    under `work`, which this call removes once the swap is done.
+    under `work`, which this call removes once the swap is done. If the swap
+    fails, some of the table's months may be gone; the folder then stays and
+    the error names it, so that they can be copied back.
     """
     batch = with_month(batch)
     if not is_table(spark, table):
@@ -150,25 +145,22 @@ def upsert_months(
     if not months:
         return False, []
     target = pruned_target(spark, table, months, schema)
-    if batch_rows is None:
-        batch_rows = batch.count()
-    merged = merge_upsert(target, batch.drop(MONTH_COLUMN), keys, preserve, reject_duplicates=reject_duplicates,
-                          broadcast_batch=batch_rows <= BROADCAST_BATCH_ROWS)
+    merged = merge_upsert(target, batch.drop(MONTH_COLUMN), keys, preserve, reject_duplicates=reject_duplicates)
     stage = f"{work}/merged-{uuid.uuid4().hex[:8]}"
+    write_month_partitioned(merged, stage, mode="overwrite")
     try:
-        write_month_partitioned(merged, stage, mode="overwrite")
-        swap = spark.read.schema(_with_month(schema)).parquet(stage)
-        (
-            swap.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH_COLUMN)
-            .parquet(table)
-        )
-    finally:
-        remove_owned(spark, stage)
+        swap_months(spark.read.schema(_with_month(schema)).parquet(stage), table)
+    except Exception as error:
+        raise RuntimeError(f"the months {months} of {table} were not replaced; their merged rows are in {stage}") from error
+    remove_owned(spark, stage)
     return False, months
 
 
+def swap_months(merged: DataFrame, table: str) -> None:
+    """Replace the months that `merged` holds, and no others."""
+    spread(merged, MONTH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(table)
+
+
 def pruned_target(spark: SparkSession, table: str, months: list, schema=FACT_SCHEMA) -> DataFrame:
     """The rows of `months` (None meaning the NULL month), read with a partition filter so no other month is scanned."""
     known = [m for m in months if m is not None]
@@ -207,7 +199,7 @@ def load_batch(
         overwrite_staging(batch.rows, stage, obs)
         report.staged_rows = int(obs.get.get("rows", 0))
         staged = spark.read.schema(FACT_SCHEMA).parquet(stage)
-        report.created, report.months = upsert_months(spark, table, staged, work, batch_rows=report.staged_rows)
+        report.created, report.months = upsert_months(spark, table, staged, work)
     finally:
         remove_owned(spark, stage)
     report.target_rows = read_fact(spark, table).count()
@@ -239,14 +231,16 @@ def merge_partial_columns(
     if not is_table(spark, table):
         empty = spark.createDataFrame([], schema)
         write_month_partitioned(empty, table)
-    own = f"{work or table + '-work'}/partial-{uuid.uuid4().hex[:8]}"
+    work = work or f"{table}-work"
+    batch = f"{work}/partial-{uuid.uuid4().hex[:8]}"
     try:
+        typed.write.parquet(batch)  # read several times below
         return upsert_months(
-            spark, table, typed, own, keys=keys,
+            spark, table, spark.read.schema(typed.schema).parquet(batch), work, keys=keys,
             preserve=tuple(except_columns) + (STAMP_COLUMN,), reject_duplicates=True, schema=schema,
         )
     finally:
-        remove_owned(spark, own)
+        remove_owned(spark, batch)
 
 
 def replay_runs(listing: DataFrame, lines: DataFrame) -> Batch:

@@ -13,6 +13,11 @@ from adlake.sinks.fs import is_table
 LANDING_PARTITIONS = ("run_id", "system_user_id")
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows with equal partition values brought together for writing, large partitions split among tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_jsonl_landing(df: DataFrame, path: str, partitions: Sequence[str] = LANDING_PARTITIONS) -> None:
     """Write rows as JSON Lines, one folder per partition value, NULL fields written as null.
 
@@ -20,7 +25,8 @@ def write_jsonl_landing(df: DataFrame, path: str, partitions: Sequence[str] = LA
     replaces only that partition (dynamic overwrite).
     """
     (
-        df.write.mode("overwrite")
+        spread(df, *partitions)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", False)
         .partitionBy(*partitions)
@@ -53,7 +59,7 @@ def create_table_as_select(df: DataFrame, path: str, partition_by: Sequence[str]
 def write_month_partitioned(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store fact rows partitioned by the UTC month of `date_start`; NULL dates go to the NULL partition."""
     out = df if MONTH_COLUMN in df.columns else with_month(df)
-    out.write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path)
+    spread(out, MONTH_COLUMN).write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path)
 
 
 _MODES = {"append": "append", "fail": "errorifexists", "replace": "overwrite"}

@@ -91,24 +91,17 @@ def newest_run(listing: DataFrame, prefix: str = "ads2/") -> DataFrame:
     )
 
 
-# Most object paths passed to the Parquet reader as an IN filter; larger choices use a semi join.
-PUSHDOWN_PATHS = 5000
-
-
-def lines_of(lines: DataFrame, objects: DataFrame, max_pushdown: int = PUSHDOWN_PATHS) -> DataFrame:
+def lines_of(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Lines of the chosen objects.
 
-    A load usually picks one run, whose objects are bounded by the number of
-    sources. When at most `max_pushdown` objects are chosen their paths become
-    an IN filter that reaches the Parquet scan (row groups whose path range
-    misses them are skipped); otherwise the lines are semi-joined with the
-    choice, which scales with any number of objects.
+    The smallest and greatest chosen path become a range filter that reaches
+    the Parquet scan, so row groups outside it are skipped; a semi join then
+    picks the objects, however many there are.
     """
     chosen = objects.select("object_path").distinct()
-    few = chosen.limit(max_pushdown + 1).collect()
-    if len(few) <= max_pushdown:
-        return lines.filter(F.col("object_path").isin([r[0] for r in few]))
-    return lines.join(chosen, "object_path", "left_semi")
+    low, high = chosen.agg(F.min("object_path"), F.max("object_path")).first()
+    near = lines.filter(F.col("object_path").between(F.lit(low).cast("string"), F.lit(high).cast("string")))
+    return near.join(chosen, "object_path", "left_semi")
 
 
 _STRIP = "[ \t\r\n]"

@@ -8,13 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def register_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
-    """Read each named table and register it as a temporary view under its name."""
-    out = {}
-    for n in names:
-        df = read_table(spark, folder, n)
-        df.createOrReplaceTempView(n)
-        out[n] = df
-    return out

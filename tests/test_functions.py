@@ -24,6 +24,8 @@ def test_json_object_check(spark):
         "5": False,
         '{"a":': False,
         '{"a":1}]': False,
+        '{"a":1}],[{"b":2}': False,
+        '{"a":"}],[{"}': True,
         "": False,
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")

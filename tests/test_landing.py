@@ -127,15 +127,15 @@ def test_duplicate_keys(spark):
     assert (r["n_rows"], r["n_versions"], r["n_objects"], r["n_sources"]) == (4, 2, 3, 2)
 
 
-def test_lines_of_pushdown_and_join_agree(spark, scratch):
-    spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("c", 1, "z"), ("a", 2, "w")], LINES).write.parquet(f"{scratch}/l")
+def test_lines_of_pushes_a_path_range_and_semi_joins(spark, scratch):
+    spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("c", 1, "z"), ("a", 2, "w"), ("d", 1, "v")], LINES).write.parquet(f"{scratch}/l")
     lines = spark.read.parquet(f"{scratch}/l")
     objects = spark.createDataFrame([("a", 1, ts(0), ts(0)), ("c", 1, ts(0), ts(0))], LISTING)
-    pushed = landing.lines_of(lines, objects)
-    joined = landing.lines_of(lines, objects, max_pushdown=0)
-    assert sorted(map(tuple, pushed.collect())) == sorted(map(tuple, joined.collect())) == [("a", 1, "x"), ("a", 2, "w"), ("c", 1, "z")]
-    plan = pushed._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "In(object_path" in plan
+    chosen = landing.lines_of(lines, objects)
+    assert sorted(map(tuple, chosen.collect())) == [("a", 1, "x"), ("a", 2, "w"), ("c", 1, "z")]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(object_path,a)" in plan and "LessThanOrEqual(object_path,c)" in plan and "LeftSemi" in plan
+    assert landing.lines_of(lines, objects.limit(0)).count() == 0
 
 
 def test_stream_finds_objects_in_nested_folders(spark, scratch):
