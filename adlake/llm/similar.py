@@ -2,8 +2,8 @@
 
 1. Items get keys such that similar items very likely share one. A filter of fixed size tells which keys
    different items share; only their items are written down, with a short signature.
-2. In each bucket signatures are compared with those of a few leading items, which yields candidate
-   components: no link leaves them. Buckets beyond `HOT_ROWS` become components without a comparison.
+2. In each bucket signatures are compared with those of leading items until all are joined or told apart,
+   which yields candidate components: no link leaves them. Buckets beyond `HOT_ROWS` become components without a comparison.
 3. All pairs of a component are verified exactly, in square blocks of bounded size. What comes out is each
    item's number of links and a spanning set of them, not the pairs.
 """
@@ -33,7 +33,10 @@ class Measure(Protocol):
         """The rows that can have links, their keys (a row each) and their signatures (a row of bytes each)."""
 
     def screen(self, lead: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which signatures may belong to the lead's component, and which are surely linked to the lead."""
+        """Which signatures may be linked to the lead, and which need no comparison with others any more.
+
+        The second may be told of a signature only if all that it is linked to also pass with the lead.
+        """
 
     def linked(self, values: pa.Array) -> np.ndarray:
         """The exact links between all pairs of values, as a symmetric matrix."""

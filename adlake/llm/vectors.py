@@ -36,11 +36,8 @@ class Cosine:
 
     def __init__(self, threshold: float = COSINE):
         self.threshold = threshold
-        # Two vectors linked to a third lie within twice the threshold's angle.
-        mean, deviation = collisions(2 * threshold**2 - 1)
-        self.near = mean - DEVIATIONS * deviation
         mean, deviation = collisions(threshold)
-        self.sure = min(mean + 2.5 * deviation, PROJECTIONS - 1)
+        self.near = mean - DEVIATIONS * deviation
 
     @staticmethod
     def unit(values: pa.Array) -> np.ndarray:
@@ -68,8 +65,8 @@ class Cosine:
 
     def screen(self, lead: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         apart = np.abs(others.view(np.int8).astype(np.int16) - lead.view(np.int8))
-        count = (apart <= WINDOW).sum(axis=1)
-        return count >= self.near, count > self.sure
+        # None is left out of later comparisons: being so close to the lead says too little about its own links.
+        return (apart <= WINDOW).sum(axis=1) >= self.near, np.zeros(len(others), dtype=bool)
 
     def linked(self, values: pa.Array) -> np.ndarray:
         x = self.unit(values)
