@@ -11,24 +11,26 @@ from pyspark.sql import Column, DataFrame, functions as F
 FILTER_BITS = 27  # three filters of 2^27 bits: 48 MB
 BITMAP_BITS = 15  # as Spark's bitmap functions cut them
 GROUP_BYTES = 16 << 20
+COUNTED = ["key", "item", "low", "high", "copies"]
 
 
 class KeyFilter:
-    """Which keys repeat, which do so with different items, and which have more than `hot` rows.
+    """Which keys repeat, which do so with different items, and which have more than `hot` items to send.
 
     The filters have a fixed size, whatever the corpus, so they can be sent to every task. They may say yes
-    in error, never no, and they tell the same for each row of a key. `counted` has key, item and doc;
-    `repeated` is a condition on a key's low and high (documents), rows and mixed (it has different items).
+    in error, never no, and they tell the same for each row of a key. `counted` has a row for
+    each key and item of a batch, of which one copy is sent, with its low and high document and its copies;
+    `repeated` is a condition on a key's low and high, rows (all copies) and mixed (it has different items).
     """
 
     def __init__(self, counted: DataFrame, repeated: Column, hot: int):
         per = counted.groupBy("key").agg(
-            F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("rows"),
+            F.min("low").alias("low"), F.max("high").alias("high"), F.sum("copies").alias("rows"), F.count("*").alias("sent"),
             (F.min("item") < F.max("item")).alias("mixed"),
         )
         slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
         position = slot.bitwiseAND((1 << BITMAP_BITS) - 1)
-        is_hot = F.col("mixed") & (F.col("rows") > hot)
+        is_hot = F.col("mixed") & (F.col("sent") > hot)
         parts = (
             per.filter(repeated)
             .groupBy(F.shiftright(slot, BITMAP_BITS).alias("part"))

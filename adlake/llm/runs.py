@@ -21,14 +21,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
-from adlake.llm.buckets import KeyFilter, whole_groups
+from adlake.llm.buckets import COUNTED, KeyFilter, whole_groups
 from adlake.llm.storage import written
 from adlake.llm.words import mix, powers, utf8, window_hashes
 
 HOT_RUNS = 50_000
 SEGMENT_TOKENS = 1 << 18
 _PLACE = np.uint64(4 * SEGMENT_TOKENS - 1)
-KEYS = "key bigint, item bigint, doc bigint"
 FOUND = "minimiser bigint, fingerprint bigint, doc bigint, digest bigint, at bigint, windows bigint, packed binary"
 
 # Tokens of a batch of texts: their 64-bit values, each text's offsets in them, and each token's start and end byte.
@@ -82,17 +81,20 @@ def find_runs(values: np.ndarray, bounds: np.ndarray, kind: Windows) -> Iterator
 
 
 def _count(kind: Windows):
-    """Every run's minimiser and fingerprint, with its document."""
+    """Each segment's distinct runs, with their smallest and largest document and their number."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, bounds, _, _ = kind.tokens(*utf8(batch.column("text")))
             docs = batch.column("doc").to_numpy()
             for text, _, _, minimiser, prints in find_runs(values, bounds, kind):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(minimiser.view(np.int64)), pa.array(prints.view(np.int64)), pa.array(docs[text])],
-                    names=["key", "item", "doc"],
-                )
+                doc = docs[text]
+                order = np.lexsort((doc, prints, minimiser))
+                minimiser, prints, doc = minimiser[order], prints[order], doc[order]
+                first = np.flatnonzero(np.concatenate([[True], (minimiser[1:] != minimiser[:-1]) | (prints[1:] != prints[:-1])]))
+                end = np.append(first[1:], len(doc))
+                columns = (minimiser[first].view(np.int64), prints[first].view(np.int64), doc[first], doc[end - 1], end - first)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=COUNTED)
 
     return run
 
@@ -178,7 +180,7 @@ def repeated_tokens(docs: DataFrame, kind: Windows, work: str, repeated: Column,
     whether a run is covered since another is equal; `compare` does the same for windows of different runs.
     """
     text_only = docs.select("doc", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(text_only.mapInArrow(_count(kind), KEYS), repeated, HOT_RUNS))
+    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(text_only.mapInArrow(_count(kind), ", ".join(f"{c} bigint" for c in COUNTED)), repeated, HOT_RUNS))
     found = written(docs.select("doc", "digest", "text").mapInArrow(_find(kind, shared), FOUND), work, "runs")
     packed = found.filter("packed is not null").select("minimiser", "fingerprint", "doc", "packed")
     partial = (

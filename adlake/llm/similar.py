@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from adlake.llm.buckets import KeyFilter, whole_groups
+from adlake.llm.buckets import COUNTED, KeyFilter, whole_groups
 from adlake.llm.components import components
 from adlake.llm.storage import written
 
@@ -47,7 +47,7 @@ def _count(measure: Measure):
         for batch in batches:
             rows, keys, _ = measure.sketch(batch.column("value"))
             item = np.repeat(batch.column("item").to_numpy()[rows], keys.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(item), pa.array(item)], names=["key", "item", "doc"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.ravel().view(np.int64), item, item, item, np.ones_like(item))], names=COUNTED)
 
     return run
 
@@ -139,7 +139,7 @@ def similar_items(rows: DataFrame, measure: Measure, work: str) -> DataFrame:
     `rows` has item and value, with equal items for equal values, as often as they occur. `links` counts
     other distinct items, `linked_copies` their rows.
     """
-    counted = rows.mapInArrow(_count(measure), "key bigint, item bigint, doc bigint")
+    counted = rows.mapInArrow(_count(measure), ", ".join(f"{c} bigint" for c in COUNTED))
     shared = rows.sparkSession.sparkContext.broadcast(KeyFilter(counted, F.col("mixed"), HOT_ROWS))
     kind = rows.schema["value"].dataType.simpleString()
     found = written(rows.mapInArrow(_find(measure, shared), f"key bigint, item bigint, signature binary, value {kind}"), work, "found")
