@@ -115,8 +115,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
     order = (F.xxhash64(F.lit(1), "doc_id"), F.xxhash64("text"))
     one = rows.repartition(1).sortWithinPartitions(*order).select("text", "label")
-    (row,) = one.mapInArrow(_train, "weights binary").collect()
-    return np.frombuffer(row.weights, dtype=np.float32).astype(np.float64)
+    learned = one.mapInArrow(_train, "weights binary").collect()
+    if not learned:
+        return np.zeros((1 << FEATURE_BITS) + 1)
+    return np.frombuffer(learned[0].weights, dtype=np.float32).astype(np.float64)
 
 
 def quality_score(docs: DataFrame, weights: np.ndarray, text: str = "text") -> F.Column:
