@@ -16,6 +16,31 @@ def is_blank(line) -> Column:
     return _c(line).rlike(r"^\s*$")
 
 
+# The next number outside quotes, with all that stands between it and the one before.
+_NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Numbers whose text the JSON parser would rewrite: fractions, exponents and minus zero.
+_REWRITTEN = r"[:\[,]\s*(-0|-?\d+[.eE])"
+# Marks a quoted number; a Unicode noncharacter, which no interchanged text holds.
+_MARK = "\ufdd0"
+
+
+def quote_numbers(text) -> Column:
+    """JSON text with every number as a marked string, so that parsing keeps its digits; undone by `number_text`."""
+    return F.regexp_replace(_c(text), _NUMBER, f'$1"{_MARK}$2"')
+
+
+def keep_numbers(text) -> Column:
+    """As `quote_numbers`, but only where parsing would change a number."""
+    c = _c(text)
+    return F.when(c.rlike(_REWRITTEN), quote_numbers(c)).otherwise(c)
+
+
+def number_text(value) -> Column:
+    """A parsed value with its marked numbers as they were written, at the top and inside nested JSON text."""
+    c = _c(value)
+    return F.when(c.contains(_MARK), F.regexp_replace(c, f'"?{_MARK}([-+.0-9eE]+)"?', "$1")).otherwise(c)
+
+
 def is_json_object(line) -> Column:
     """True when the text is exactly one JSON object, surrounding whitespace allowed.
 
@@ -26,11 +51,19 @@ def is_json_object(line) -> Column:
     object.
     """
     c = _c(line)
+    return c.rlike(r"^\s*\{") & c.rlike(r"\}\s*$") & _is_one_value(c)
+
+
+def is_json_array(text) -> Column:
+    """True when the text is exactly one JSON array, surrounding whitespace allowed."""
+    c = _c(text)
+    return c.rlike(r"^\s*\[") & c.rlike(r"\]\s*$") & _is_one_value(c)
+
+
+def _is_one_value(c: Column) -> Column:
     wrapped = F.concat(F.lit("["), c, F.lit("]"))
     return (
-        c.rlike(r"^\s*\{")
-        & c.rlike(r"\}\s*$")
-        & F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+        F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
         & F.coalesce(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))) == F.array(F.lit("v")), F.lit(False))
     )
 
@@ -40,10 +73,10 @@ def parse_object(line, schema: T.StructType) -> Column:
 
     String fields take JSON strings as given and any other JSON value as its
     compact JSON text; absent keys and JSON null give NULL; unknown keys are
-    dropped.
+    dropped. Read the fields with `number_text`, which gives numbers as written.
     """
     c = _c(line)
-    return F.when(is_json_object(c), F.from_json(c, schema))
+    return F.when(is_json_object(c), F.from_json(keep_numbers(c), schema))
 
 
 def parse_insight(line) -> Column:

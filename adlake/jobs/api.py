@@ -10,10 +10,10 @@ from adlake.jobs import sqlparts as _q
 from adlake.jobs.common import new_run, tables
 from adlake.operators.entities import normalize_ad_account as normalize_account_op, normalize_campaign as normalize_campaign_op
 from adlake.operators.shape import as_fields
-from adlake.schemas import CAMPAIGN_FIELDS, INSIGHT_LEAD
+from adlake.schemas import CAMPAIGN_FIELDS, INSIGHT_FIELDS, INSIGHT_LEAD
 from adlake.session import ZONE
 from adlake.sinks import tables as sinks
-from adlake.sources import api, sheet
+from adlake.sources import api, chain, sheet
 
 LANDED_LEAD = ("run_id", "system_user_id", *INSIGHT_LEAD)
 
@@ -79,9 +79,20 @@ def token_redaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nested_insight_cursor_follow(spark: SparkSession, folder: str) -> DataFrame:
-    """Campaigns whose insights continue on a further page, with the cursor and whether it was followed."""
-    (pages,) = tables(spark, folder, "api_pages")
-    return api.nested_insight_cursors(pages)
+    """Insight records on the further pages of a campaign's insights, and a row for each cursor that led to none."""
+    pages, further = tables(spark, folder, "api_pages", "insight_pages")
+    found = api.follow_insight_cursors(pages, further)
+    lead = [c for c in found.columns if c != "record"]
+    own = [f for f in INSIGHT_FIELDS if f != "campaign_id"]  # the cursor's campaign is named already
+    return as_fields(found.select(*lead, *[F.col("record")[f].alias(f) for f in own]), (*lead, "date_start", "date_stop"))
+
+
+def live_extraction_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Identity, accounts and campaigns requested in turn for every configured source, answered by recorded pages."""
+    s, pages = tables(spark, folder, "source_sheet", "api_pages")
+    runs = pages.select("run_id", "system_user_id").distinct()
+    sources = runs.join(sheet.configured_sources(s).select("system_user_id"), "system_user_id", "left_semi")
+    return chain.extract_chain(sources, chain.recorded(pages))
 
 
 def empty_source_marker(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from adlake.functions.jsonline import keep_numbers, number_text
 from adlake.schemas import AD_ACCOUNT_FIELDS, CAMPAIGN_FIELDS
 
 
@@ -30,7 +31,8 @@ def normalize_entity(
     overrides, go to `extras`; an override wins even when it is NULL.
     """
     overrides = dict(overrides or {})
-    m = F.from_json(F.col(payload), T.MapType(T.StringType(), T.StringType()))
+    m = F.from_json(keep_numbers(payload), T.MapType(T.StringType(), T.StringType()))
+    m = F.transform_values(m, lambda _, v: number_text(v))
     over_known = {k: v for k, v in overrides.items() if k in known}
     over_extra = {k: v for k, v in overrides.items() if k not in known}
     cols = []

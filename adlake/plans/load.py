@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
-from adlake.functions.jsonline import is_blank, parse_insight, parse_object
+from adlake.functions.jsonline import is_blank, number_text, parse_insight, parse_object
 from adlake.operators.dedup import keep_greatest
 from adlake.operators.merge import merge_upsert
 from adlake.operators.quality import null_key_rejects, split_null_keys
@@ -41,7 +41,7 @@ def key_rows(lines: DataFrame) -> DataFrame:
     """
     rows = lines.filter(~is_blank(F.col("line")))
     rows = rows.select(*rows.columns, F.explode(F.array(parse_object(F.col("line"), _ORDER_FIELDS))).alias("_k"))
-    out = rows.select(*[c for c in rows.columns if c != "_k"], *[F.col("_k")[f].alias(f) for f in _ORDER_FIELDS.fieldNames()])
+    out = rows.select(*[c for c in rows.columns if c != "_k"], *[number_text(F.col("_k")[f]).alias(f) for f in _ORDER_FIELDS.fieldNames()])
     return parse_timestamps(out, ("date_start", "date_stop", "updated_time"))
 
 
@@ -61,7 +61,7 @@ def full_rows(survivors: DataFrame, as_of, extra: tuple[str, ...] = ()) -> DataF
     `as_of` is an instant (literal) or a column of the survivors.
     """
     parsed = survivors.select(*extra, parse_insight(F.col("line")).alias("_j"), as_instant(as_of).alias(STAMP_COLUMN))
-    rows = parsed.select(*extra, *[F.col("_j")[f].alias(f) for f in INSIGHT_FIELDS], STAMP_COLUMN)
+    rows = parsed.select(*extra, *[number_text(F.col("_j")[f]).alias(f) for f in INSIGHT_FIELDS], STAMP_COLUMN)
     return parse_timestamps(rows, TIME_FIELDS).select(*extra, *FACT_COLUMNS)
 
 

@@ -31,6 +31,8 @@ PAGE_SCHEMA = T.StructType(
 _TOKEN = re.compile(r'(access_token=)[^&"\s]+')
 _UNTIL = re.compile(r"[?&]until=(\d+)")
 
+NO_ANSWER = 0
+
 # A transport maps a URL to (HTTP status, body text).
 Transport = Callable[[str], "tuple[int, str]"]
 
@@ -40,8 +42,8 @@ def _next_cursor(body: str, paging_key: str | None) -> str | None:
         doc = json.loads(body)
     except ValueError:
         return None
-    if paging_key:
-        doc = doc.get(paging_key) if isinstance(doc, dict) else None
+    if paging_key and isinstance(doc, dict):
+        doc = doc.get(paging_key, doc)  # only a chain's first page has the key
     paging = doc.get("paging") if isinstance(doc, dict) else None
     nxt = paging.get("next") if isinstance(paging, dict) else None
     return nxt if isinstance(nxt, str) else None
@@ -54,7 +56,10 @@ def _walk(transport: Transport, request_id: str, url: str, paging_key: str | Non
         page += 1
         if pause_every and page > 1 and page % pause_every == 0:
             time.sleep(pause_s)
-        status, body = transport(url)
+        try:
+            status, body = transport(url)
+        except Exception as error:  # one request's failure is its own; the text could hold the URL with its token
+            status, body = NO_ANSWER, json.dumps({"error": {"message": type(error).__name__}})
         yield {
             "request_id": request_id, "page_index": page, "url": _TOKEN.sub(r"\1REDACTED", url),
             "status": int(status), "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
@@ -83,7 +88,8 @@ def fetch_pages(
     `requests` has `request_id`, `url`, and optionally `paging_key` (the key
     holding `paging`, e.g. `adaccounts`) and `requested_until` (epoch seconds;
     a cursor whose `until` reaches it ends the chain). A non-200 page ends its
-    chain. `partitions` caps the number of concurrent tasks, and so the
+    chain; a request that raises gives a page with status 0. Pages are handed on
+    as they arrive. `partitions` caps the number of concurrent tasks, and so the
     request rate. Tokens are redacted from stored URLs and bodies.
     """
     cols = set(requests.columns)
@@ -93,13 +99,12 @@ def fetch_pages(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for b in batches:
-            rows = []
             for r in b.itertuples(index=False):
                 d = r._asdict()
                 key = d.get("paging_key") if "paging_key" in cols else None
                 until = d.get("requested_until") if "requested_until" in cols else None
                 until = None if until is None or pd.isna(until) else int(until)
-                rows.extend(_walk(transport, d["request_id"], d["url"], key, until, pause_every, pause_s))
-            yield pd.DataFrame(rows, columns=PAGE_SCHEMA.fieldNames())
+                for page in _walk(transport, d["request_id"], d["url"], key, until, pause_every, pause_s):
+                    yield pd.DataFrame([page], columns=PAGE_SCHEMA.fieldNames())
 
     return requests.mapInPandas(run, PAGE_SCHEMA)

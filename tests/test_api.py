@@ -2,7 +2,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from adlake.sources import api, fetch, sheet
+from adlake.schemas import INSIGHT_FIELDS
+from adlake.sources import api, chain, fetch, sheet
 
 PAGES = ("request_id string, page_index int, system_user_id string, run_id string, request_path string, url string, "
          "requested_until bigint, status int, fetched_at timestamp, body string")
@@ -125,3 +126,54 @@ def test_live_fetch_replays_recorded_pages(spark):
     assert got == [("r1", 1, 200), ("r1", 2, 200), ("r1", 3, 200), ("r2", 1, 200), ("r2", 2, 200), ("r3", 1, 500)]
     urls = [r["url"] for r in fetch.fetch_pages(req, transport).collect()]
     assert all("access_token=t" not in u for u in urls)
+
+
+def test_insight_cursors_are_followed_over_all_hops(spark):
+    def url(k):
+        return f"https://x.test/k1/insights?access_token={TOK}&after={k}"
+
+    def records(stop, nxt=None):
+        return {"data": [{"campaign_id": "k1", "date_stop": stop, "spend": 2.50}] if stop else [], "paging": {"next": nxt} if nxt else {}}
+
+    first = campaigns(["k1", "k2"])
+    first["data"][0]["insights"]["paging"] = {"next": url(1)}
+    first["data"][1]["insights"]["paging"] = {"next": "https://x.test/lost"}
+    pages = spark.createDataFrame([page("c1", 1, "act_1/campaigns", first)], PAGES)
+    hops = [(1, "k1/insights", url(1), 200, records("2026-11-02", url(2))), (2, "k1/insights", url(2), 200, records(None, url(3))),
+            (3, "k1/insights", url(3), 200, records("2026-11-03", url(4))), (4, "k1/insights", url(4), 500, {"error": {}})]
+    further = spark.createDataFrame([(i, RUN, "u1", path, u, status, json.dumps(body)) for i, path, u, status, body in hops],
+                                    "page_id bigint, run_id string, system_user_id string, request_path string, url string, status int, body string")
+    got = api.follow_insight_cursors(pages, further).collect()
+    assert sorted((r.campaign_id, r.outcome, r.record_no or 0, r.record.date_stop if r.record else "") for r in got) == [
+        ("k1", "empty", 0, ""), ("k1", "failed", 0, ""), ("k1", "ok", 1, "2026-11-02"), ("k1", "ok", 1, "2026-11-03"), ("k2", "missing", 0, "")]
+    assert all(TOK not in r.next_url for r in got)
+
+
+def test_chain_asks_for_campaigns_of_every_account(spark, scratch):
+    token, fields = TOK, len(INSIGHT_FIELDS)
+    some, none = json.dumps(campaigns(["k1", "k2"])), json.dumps(campaigns([]))
+
+    def transport():
+        def get(url):
+            assert url.endswith(f"access_token={token}")
+            path = url.removeprefix("https://x.test/v1/").split("access_token")[0]
+            if path == "me?":
+                return 200, '{"id": "u1"}'
+            if path.startswith("me?fields=adaccounts"):
+                return 200, '{"adaccounts": {"data": [{"id": "act_1"}, {"id": "act_2"}, {"id": "act_3"}]}}'
+            assert "limit=300" in path and path.count("%2C") == fields - 1 and "date_preset%28maximum%29" in path
+            if path.startswith("act_2"):
+                raise OSError(f"no route to {url}")
+            return 200, some if path.startswith("act_1") else none
+        return get
+
+    sources = spark.createDataFrame([(RUN, "u1")], "run_id string, system_user_id string")
+    tokens = spark.createDataFrame([("u1", TOK)], "system_user_id string, access_token string")
+    answers = chain.live(tokens, transport, "https://x.test/v1", f"{scratch}/landing")
+    rows = chain.extract_chain(sources, answers).collect()
+    assert sorted((r.request_path, r.outcome, r.record_id or "", len(r.params)) for r in rows) == [
+        ("act_1/campaigns", "ok", "k1", 2), ("act_1/campaigns", "ok", "k2", 2), ("act_2/campaigns", "failed", "", 2),
+        ("act_3/campaigns", "empty", "", 2), ("me", "ok", "u1", 0), ("me?fields=adaccounts", "ok", "act_1", 0),
+        ("me?fields=adaccounts", "ok", "act_2", 0), ("me?fields=adaccounts", "ok", "act_3", 0)]
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/landing")
+    assert not stored.filter(F.concat_ws(" ", "url", "body", "request_id").contains(TOK)).count()

@@ -7,6 +7,7 @@ from adlake.functions.instants import parse_iso_instant
 from adlake.functions.jsonline import is_blank, is_json_object
 from adlake.functions.redact import redact_tokens
 from adlake.operators.shape import as_instant
+from adlake.sources.landing import scan_insight_lines
 
 
 def one(spark, col):
@@ -99,3 +100,10 @@ def test_month_bounds_and_shift(spark):
 def test_off_hours(spark):
     df = spark.createDataFrame([(7,), (8,), (21,), (22,)], "h int")
     assert [r[0] for r in df.select(lt.off_hours(F.col("h"))).collect()] == [True, False, False, True]
+
+
+def test_numbers_keep_their_text(spark):
+    line = r'{"spend":1.50,"clicks":1e3,"reach":10000000.5,"cpm":12345678901234567890.12,"ctr":-0,"campaign_name":"a \"2.50\", [3.10","actions":[{"value":1.10,"t":"x: 4.0"}],"cpc":"7.70"}'
+    got = scan_insight_lines(spark.createDataFrame([("o", 1, line)], "object_path string, line_no int, line string")).first()
+    assert (got.spend, got.clicks, got.reach, got.cpm, got.ctr, got.cpc) == ("1.50", "1e3", "10000000.5", "12345678901234567890.12", "-0", "7.70")
+    assert got.campaign_name == 'a "2.50", [3.10' and got.actions == '[{"value":1.10,"t":"x: 4.0"}]'

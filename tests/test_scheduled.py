@@ -1,4 +1,4 @@
-"""One scheduled run end to end, and nested insight cursors, on pages the test builds."""
+"""One scheduled run end to end on pages the test builds."""
 
 import json
 import tempfile
@@ -6,7 +6,6 @@ import tempfile
 from adlake.plans import load
 from adlake.plans.scheduled import newest_scheduled_run, run_once
 from adlake.schemas import FACT_COLUMNS, FACT_SCHEMA
-from adlake.sources import api
 
 PAGES = ("request_id string, page_index int, system_user_id string, run_id string, request_path string, url string, "
          "requested_until bigint, status int, fetched_at timestamp, body string")
@@ -51,10 +50,3 @@ def test_run_once_lands_and_loads(spark):
     assert (s.failed_requests, s.empty_sources) == (1, 1)
     got = load.read_fact(spark, table).first()
     assert got["campaign_id"] == "k1" and got["spend"] == "9" and got["campaign_name"] == "Khuyến mãi"
-
-    cursors = api.nested_insight_cursors(pages).collect()
-    assert [(r["campaign_id"], r["insight_rows"], r["followed"]) for r in cursors] == [("k1", 1, False)]
-    assert TOK not in cursors[0]["next_url"]
-    followed = pages.unionByName(spark.createDataFrame(
-        [page("c", 2, "act_1/campaigns", {"data": []}, url=f"https://x.test/k1/insights?access_token={TOK}&after=x")], PAGES))
-    assert api.nested_insight_cursors(followed).first()["followed"] is True
