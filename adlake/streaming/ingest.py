@@ -25,25 +25,23 @@ from adlake.plans import load
 from adlake.session import prepare
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
-                   recursive: bool = True) -> DataFrame:
+BUNDLE = "object_path string, line_no int, line string, updated_at timestamp"
+MAX_FILES = 1000
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = MAX_FILES, bundled: bool = False) -> DataFrame:
     """Lines of landing objects as they arrive, with their object path and modification time.
 
-    Lines are split on LF only, so a legacy line keeps its trailing CR. With
-    `recursive` (the default) objects are found at any depth, as in a bucket
-    laid out `<prefix>/<run>/<source>.jsonl`, and the object path is the
-    file's path; otherwise only `key=value` partition folders are descended
-    and an `object_path` partition column, when present, names the object.
+    Objects are found at any depth, as in a bucket laid out
+    `<prefix>/<run>/<source>.jsonl`. Lines are split on LF only, so a legacy line
+    keeps its trailing CR. With `bundled`, files are Parquet and hold the lines of
+    many small objects, each line with its object's path and exact update time.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.load(landing_dir)
-    path = F.col("object_path") if "object_path" in raw.columns else F.col("_metadata.file_path")
-    return raw.select(
-        path.alias("object_path"),
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if bundled:
+        return reader.schema(BUNDLE).parquet(landing_dir)
+    return reader.option("lineSep", "\n").text(landing_dir).select(
+        F.col("_metadata.file_path").alias("object_path"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("updated_at"),
@@ -60,8 +58,7 @@ def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tabl
     stamp = dt.datetime.now(dt.timezone.utc)
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        listing = lines.select("object_path", "updated_at").distinct()
-        batch = load.prepare_batch(lines.drop("updated_at"), stamp, listing=listing)
+        batch = load.prepare_batch(lines, stamp, order=load.by_object_order())
         batch.rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
         return load.load_batch(spark, load.Batch(batch.rows, None), table, f"{work}/batch-{batch_id}")
     finally:
@@ -75,10 +72,13 @@ def run_ingest(
     checkpoint: str,
     rejects_dir: str,
     work: str,
-    max_files_per_trigger: int | None = None,
-    recursive: bool = True,
+    max_files_per_trigger: int = MAX_FILES,
+    bundled: bool = False,
 ) -> int:
-    """Process every available landing object, then stop; returns the number of micro-batches run."""
+    """Process every available landing object, then stop; returns the number of micro-batches run.
+
+    `max_files_per_trigger` bounds a micro-batch; see `landing_stream` for `bundled`.
+    """
     prepare(spark)
     seen = []
 
@@ -87,7 +87,7 @@ def run_ingest(
         seen.append(batch_id)
 
     q = (
-        landing_stream(spark, landing_dir, max_files_per_trigger, recursive)
+        landing_stream(spark, landing_dir, max_files_per_trigger, bundled)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
