@@ -54,14 +54,31 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:n], out[width - size : width - size + n])
 
 
+def segments(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches of at most SEGMENT_TOKENS tokens: several whole texts, or a part of a long one.
+
+    A text is only cut at multiples of SEGMENT_TOKENS from its own start, whatever other texts its batch has.
+    """
+    parts = np.maximum(-(-np.diff(bounds) // SEGMENT_TOKENS), 1)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    edges = np.append(np.repeat(bounds[:-1], parts) + nth * SEGMENT_TOKENS, bounds[-1])
+    lo = int(bounds[0])
+    while lo < bounds[-1]:
+        hi = int(edges[np.searchsorted(edges, lo + SEGMENT_TOKENS, "right") - 1])
+        yield lo, hi
+        lo = hi
+
+
 def find_runs(values: np.ndarray, bounds: np.ndarray, kind: Windows) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of each segment of tokens: text, first token in the batch, windows, minimiser and fingerprint.
 
     A run ends where the leftmost minimiser is another one, so equal windows of a periodic text lie in different runs.
     """
     ends = bounds[1:]
-    for lo in range(0, len(values) - kind.length + 1, SEGMENT_TOKENS):
-        part = values[lo : lo + SEGMENT_TOKENS + kind.length - 1]
+    for lo, hi in segments(bounds):
+        part = values[lo : hi + kind.length - 1]
+        if len(part) < kind.length:
+            continue
         grams = window_hashes(part, kind.gram)
         # With its place in the low bits the leftmost of equal hashes is the smallest.
         placed = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64)

@@ -94,6 +94,23 @@ def test_segments_cut_no_window(monkeypatch):
     assert whole == cut and len(whole) == 1941 + 1 + 2852
 
 
+def test_copies_go_whole_however_batches_are_formed(spark):
+    """Texts are read twice, with other columns, so small batches end at different documents."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcdefghijklmnop") + rng.choice("qrstuvwxyz") for _ in range(330)) for _ in range(3000)]
+    docs = [(i, t, "x", 1) for i, t in enumerate(texts + texts)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1000000")
+    try:
+        df = spark.createDataFrame(docs, SCHEMA).coalesce(1)
+        left = drop_repeated_substrings(df).filter("n_removed < n_bytes").count()
+        removed = {r.doc_id: r.n_removed for r in drop_repeated_passages(df).select("doc_id", "n_removed").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+    assert left == 0
+    assert removed == {i: 330 * (i >= 3000) for i in range(6000)}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_passages(empty).count() == 0 and drop_repeated_substrings(empty).count() == 0
