@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adlake.llm.storage import written
@@ -30,58 +28,86 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), _BETWEEN_WORDS)), lambda w: w != "")
 
 
+def _squared(count: Column, files: int) -> Column:
+    """The squared weight of a word that so many of the files have."""
+    return F.pow(F.log(F.lit(files + 1.0) / (count + 1)) + 1, 2)
+
+
+def _needed(templates: list[dict[str, float]], threshold: float) -> list[str]:
+    """Words of which a text must have one to match: the others of a template weigh too little."""
+    out = set()
+    for squared in templates:
+        left = sum(squared.values())
+        least = threshold**2 * left * (1 - 1e-6)
+        for word in sorted(squared, key=lambda w: (-squared[w], w)):
+            if left < least:
+                break
+            out.add(word)
+            left -= squared[word]
+    return sorted(out)
+
+
 def scan_licences(files: DataFrame, templates: DataFrame | None = None, threshold: float = COSINE) -> DataFrame:
     """The licence of every file: (row, licence, cosine, inherited_from).
 
     `files` has path and text; `row` holds the input row, whatever its columns are called. Each line of a
     text, and also the whole text of a licence file, is compared with the templates (licence, text) by the
-    cosine of their words, weighted by inverse document frequency over all files; a word that no template
-    has weighs as the rarest. The best match of at least `threshold` is the file's own licence (of equal
-    ones the first by name). A file without one inherits that of the licence file in the nearest directory
-    above it, and then `inherited_from` names the directory ("" for the top). Files without either, and null
-    or empty texts, have a null licence; a null path inherits nothing. Templates must be few, as licences are.
+    cosine of their words, weighted by inverse document frequency over all files. The best match of at least
+    `threshold` is the file's own licence (of equal ones the first by name). A file without one inherits
+    that of the licence file in the nearest directory above it, and then `inherited_from` names the directory
+    ("" for the top). Files without either, and null or empty texts, have a null licence; a null path
+    inherits nothing. Templates must be few, as licences are.
     """
     spark = files.sparkSession
     work = run_dir(spark, "licences")
     templates = templates if templates is not None else spark.createDataFrame(NOTICES, "licence string, text string")
     known = [(r.licence, r.terms) for r in templates.select("licence", _terms(F.col("text")).alias("terms")).collect() if r.terms]
-    vocabulary = sorted({w for _, terms in known for w in terms})
-    words = F.array(*map(F.lit, vocabulary)).cast("array<string>")
 
     own = files.select(F.struct(*(files[c] for c in files.columns)).alias("row"), files["path"], files["text"])
-    counted = own.select(F.array_intersect(_terms(F.col("text")), words).alias("words")).select(F.explode("words").alias("word")).groupBy("word").count()
+    frequencies = written(own.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy("word").count(), work, "frequencies")
     total = files.count()
-    seen = {r.word: r["count"] for r in counted.collect()}  # at most the words of the templates
-    rarest = log(total + 1) + 1
-    weight = {w: log((total + 1) / (seen.get(w, 0) + 1)) + 1 for w in vocabulary}
-    weights = F.create_map(*(F.lit(x) for w in vocabulary for x in (w, weight[w] ** 2))) if vocabulary else F.create_map().cast("map<string, double>")
+    vocabulary = spark.createDataFrame([(w,) for w in sorted({w for _, terms in known for w in terms})], "word string")
+    weighed = vocabulary.join(frequencies, "word", "left").select("word", _squared(F.coalesce("count", F.lit(0)), total).alias("squared"))
+    squared = {r.word: r.squared for r in weighed.collect()}  # at most the words of the templates
+    known = [(licence, {w: squared[w] for w in terms}) for licence, terms in known]
+    needed = F.lit(_needed([own_terms for _, own_terms in known], threshold)).cast("array<string>")
+    words = F.lit(sorted(squared)).cast("array<string>")
+    weights = F.map_from_arrays(words, F.lit([squared[w] for w in sorted(squared)]).cast("array<double>"))
 
-    # The words that a line shares with all templates bound its cosine with each; hardly any line gets past that.
+    # The words that a line shares with all templates bound its cosine with each, as every other word weighs 1 at least.
     is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILES), F.lit(False))
     whole = F.when(is_licence_file, F.array("text")).otherwise(F.array().cast("array<string>"))
     units = own.select("path", F.xxhash64("text").alias("digest"), F.concat(F.split("text", "\n"), whole).alias("units"))
     units = units.select("path", "digest", F.explode("units").alias("unit"))  # in a select of its own: no text is copied for each line
-    lines = units.select("path", "digest", _terms(F.col("unit")).alias("terms")).withColumn("shared", F.array_intersect("terms", words))
-    lines = lines.filter("size(shared) > 0").select(
-        "path", "digest", "shared", (F.size("terms") - F.size("shared")).alias("other"),
-        F.aggregate("shared", F.lit(0.0), lambda s, w: s + F.element_at(weights, w)).alias("common"),
+    lines = units.select("path", "digest", F.array_sort(_terms(F.col("unit"))).alias("terms")).filter(F.arrays_overlap("terms", needed))
+    shared = F.array_intersect("terms", words)
+    common = F.aggregate(shared, F.lit(0.0), lambda s, w: s + F.element_at(weights, w))
+    likely = lines.filter(common >= (threshold**2 - 1e-6) * (common + F.size("terms") - F.size(shared)))
+    likely = written(likely.select("path", "digest", F.xxhash64("terms").alias("unit"), "terms"), work, "likely")
+
+    distinct = likely.select("unit", "terms").dropDuplicates(["unit"])
+    lengths = (
+        distinct.select("unit", F.explode("terms").alias("word"))
+        .join(frequencies, "word")
+        .groupBy("unit")
+        .agg(F.sum(_squared(F.col("count"), total)).alias("length"))
     )
-    length = F.col("common") + F.col("other") * rarest**2
-    likely = lines.filter(F.col("common") >= threshold**2 * length).select("path", "digest", "shared", length.alias("length"))
     terms = spark.createDataFrame(
-        [(name, w, weight[w] ** 2, sum(weight[x] ** 2 for x in own_terms)) for name, own_terms in known for w in own_terms],
-        "licence string, word string, squared double, template_length double",
+        [(k, name, w, x, sum(own_terms.values())) for k, (name, own_terms) in enumerate(known) for w, x in own_terms.items()],
+        "template int, licence string, word string, squared double, template_length double",
     )
+    cosine = F.round(F.col("common") / F.sqrt(F.col("length") * F.col("template_length")), 9)
     matches = (
-        likely.withColumn("unit", F.xxhash64("shared", "length"))
-        .select("path", "digest", "unit", "length", F.explode("shared").alias("word"))
-        .distinct()
+        distinct.select("unit", F.explode(F.array_intersect("terms", words)).alias("word"))
         .join(F.broadcast(terms), "word")
-        .groupBy("path", "digest", "unit", "licence")
-        .agg((F.sum("squared") / F.sqrt(F.first("length") * F.first("template_length"))).alias("cosine"))
-        .filter(F.round("cosine", 9) >= threshold)
+        .groupBy("unit", "template", "licence", "template_length")
+        .agg(F.sum("squared").alias("common"))
+        .join(lengths, "unit")
+        .select("unit", "licence", cosine.alias("cosine"))
+        .filter(F.col("cosine") >= threshold)
     )
-    best = F.min(F.struct((-F.round("cosine", 9)).alias("minus"), "licence")).alias("best")
+    best = F.min(F.struct((-F.col("cosine")).alias("minus"), "licence")).alias("best")
+    matches = likely.select("path", "digest", "unit").join(matches.groupBy("unit").agg(best).select("unit", "best.licence", (-F.col("best.minus")).alias("cosine")), "unit")
     found = written(matches.groupBy("path", "digest").agg(best).select("path", "digest", "best.licence", (-F.col("best.minus")).alias("cosine")), work, "found")
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")

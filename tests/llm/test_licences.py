@@ -39,3 +39,14 @@ def test_top_folder_and_empty_table(spark):
     rows = scan_licences(spark.createDataFrame(files, SCHEMA)).collect()
     assert {(r.row.path, r.licence, r.inherited_from) for r in rows} == {("LICENSE", "MIT", None), ("x/y/z.py", "MIT", "")}
     assert scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_notice_with_common_words_is_found_in_any_number_of_files(spark):
+    """"Copyright" and the year are in a fifth of the files, so they hardly count, however many files there are."""
+    notice = "Copyright 2024. Licensed under the Apache License, Version 2.0."
+    other = dict(enumerate(["licensed", "apache", "license", "version"], 1)) | {6: "2.0"}
+    text = lambda i: "Copyright 2024 by the authors" if i % 5 == 0 else f"{other.get(i % 100, 'more')} word{i} under the sun"
+    for n in (200, 20_000):
+        files = [(f"{i}/a.py", text(i), "", 0) for i in range(n)]
+        rows = scan_licences(spark.createDataFrame([*files, ("x/b.py", notice, "", 0)], SCHEMA)).filter("licence is not null").collect()
+        assert [(r.row.path, r.licence) for r in rows] == [("x/b.py", "Apache-2.0")]
