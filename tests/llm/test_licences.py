@@ -1,4 +1,4 @@
-from adlake.llm.licences import scan_licences
+from adlake.llm.licences import full_texts, scan_licences
 
 SCHEMA = "path string, text string, licence string, folder int"
 
@@ -50,3 +50,18 @@ def test_notice_with_common_words_is_found_in_any_number_of_files(spark):
         files = [(f"{i}/a.py", text(i), "", 0) for i in range(n)]
         rows = scan_licences(spark.createDataFrame([*files, ("x/b.py", notice, "", 0)], SCHEMA)).filter("licence is not null").collect()
         assert [(r.row.path, r.licence) for r in rows] == [("x/b.py", "Apache-2.0")]
+
+
+def test_full_texts_headers_and_tags(spark):
+    """Licence files are recognised by their text, without a heading too, and pass the licence down."""
+    texts = dict(full_texts())
+    files = [(f"{name}/{folder}", text, "", 0) for name, body in texts.items() for folder, text in (("LICENSE", body), ("src/a.py", "code"))]
+    mit = texts["MIT"].replace("MIT License", "").replace("<year> <copyright holders>", "2021 The Authors")
+    header = "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n" \
+        " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n * More text.\n */\ncode"
+    files += [("m/COPYING", mit, "", 0), ("m/x/b.py", "code", "", 0), ("h/c.c", header, "", 0), ("t/d.c", "/* SPDX-License-Identifier: MIT */", "", 0)]
+    files += [("t/e.c", "// SPDX-License-Identifier: Zlib OR Apache-2.0\ncode", "", 0)]
+    files += [(f"o/{i}.txt", f"word{i} of the text and any other", "", 0) for i in range(300)]
+    got = {r.row.path: r.licence for r in scan_licences(spark.createDataFrame(files, SCHEMA)).filter("licence is not null").collect()}
+    want = {f"{name}/{f}": name for name in texts for f in ("LICENSE", "src/a.py")}
+    assert got == want | {"m/COPYING": "MIT", "m/x/b.py": "MIT", "h/c.c": "GPL-3.0", "t/d.c": "MIT", "t/e.c": "Zlib OR Apache-2.0"}
