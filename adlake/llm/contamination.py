@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
@@ -44,12 +45,17 @@ def sketch(hashes: np.ndarray, bits: int) -> np.ndarray:
     return hashes[np.concatenate([[True], ranges[1:] != ranges[:-1]])] if len(hashes) else hashes
 
 
+def folded(column: pa.Array) -> pa.Array:
+    """Texts in lower case, with a blank for punctuation and symbols."""
+    return pc.replace_substring_regex(pc.utf8_lower(column), r"[\p{P}\p{S}]+", " ")
+
+
 class Items:
     """A block of test items, ready to be searched for in documents."""
 
     def __init__(self, ids: list[int | None], texts: list[str | None], threshold: float = CONTAINMENT):
         self.ids, self.threshold = ids, threshold
-        data, offsets = utf8(pa.array(texts, pa.string()))
+        data, offsets = utf8(folded(pa.array(texts, pa.string())))
         _, _, hashes, rows = words(data, offsets)
         values, bounds = shingles(hashes, rows)
         self.values = [np.unique(values[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:])]
@@ -88,7 +94,7 @@ class Items:
 
     def search(self, column: pa.Array) -> pa.Array:
         """For each text the contained items."""
-        data, offsets = utf8(column)
+        data, offsets = utf8(folded(column))
         counts, items, shares = [0], [], []
         for lo, hi in pieces(offsets):
             _, _, hashes, rows = words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
@@ -128,15 +134,15 @@ def contained_items(docs: DataFrame, items: DataFrame, text: str = "text", thres
     """A column with the items (item_id, text) that each whole text contains, with their containment.
 
     An item counts as contained if at least `threshold` of its distinct five-word shingles occur in the
-    text; an item of fewer words is one shingle of all its words, found in texts of just these words. Items
-    and texts without words match nothing; repeated items are each reported. The items are a query set:
+    text; an item of fewer words is one shingle of all its words, found in texts of just these words. Case,
+    punctuation and symbols don't count. Items and texts without letters or digits match nothing; repeated items are each reported. The items are a query set:
     they are sent to the tasks in blocks of bounded size, and the documents aren't shuffled.
     """
     spark = docs.sparkSession
     found = []
     for block in blocks(items.select(F.col("item_id").cast("bigint"), "text").toLocalIterator()):
         shared = spark.sparkContext.broadcast(Items([r.item_id for r in block], [r.text for r in block], threshold))
-        found.append(_search(shared)(docs[text]))
+        found.append(_search(shared)(F.make_valid_utf8(docs[text])))
     return F.concat(*found) if found else F.array().cast(HITS)
 
 

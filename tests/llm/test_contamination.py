@@ -8,6 +8,14 @@ def grams(text):
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def test_case_and_punctuation_do_not_hide_an_item(spark):
+    item = "Which river flows through Zürich, and where does it end?"
+    docs = [(1, f"Before. {item.upper()} After."), (2, "so “which river” flows through zürich and - where - does it end"), (3, "Which river flows elsewhere?")]
+    df, tests = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = df.select("doc_id", contained_items(df, tests).alias("hits")).collect()
+    assert {r.doc_id: [(h.item_id, h.containment) for h in r.hits] for r in found} == {1: [(7, 1.0)], 2: [(7, 1.0)], 3: []}
+
+
 def test_matches_brute_force(spark):
     rng = random.Random(9)
     words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
