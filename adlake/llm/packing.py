@@ -44,6 +44,16 @@ def token_ids(text: str | None, folder: str) -> array:
     return ids
 
 
+def token_counts(folder: str):
+    """A function of a text column that counts each document's ids."""
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(token_ids(text.as_py(), folder)) for text in texts], pa.int64())
+
+    return count
+
+
 def cut(length: int, size: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
     """Start and end of each piece of a document: all but the first have the full size."""
     first = length % size or size

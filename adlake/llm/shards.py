@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from adlake.llm.packing import token_counts
 from adlake.llm.storage import written
 from adlake.session import run_dir
 from adlake.sources.tables import read_table
@@ -61,7 +63,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tokens: Column | None
 
     `size` is the text's UTF-8 bytes plus 1 and `slot` its place in the shard, from 0 without gaps. Equal
     texts form a group that stays together, unless it exceeds half a shard in bytes, tokens or rows; then
-    it is cut into pieces of about a quarter. `tokens` counts a text's tokens; by default its words. A null
+    it is cut into pieces of about a quarter. `tokens` counts a text's tokens; by default they are
+    estimated as its words or a quarter of its bytes, whichever is more. A null
     text weighs as an empty one. Large units are placed first; there is a fixed bound to their number. The
     others are dealt by a hash to cells, each of which fills its part of the remaining room.
     """
@@ -74,7 +77,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tokens: Column | None
             "doc_id",
             (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.coalesce(tokens if tokens is not None else blanks + 1, F.lit(1)).cast("bigint").alias("tokens"),
+            F.coalesce(tokens if tokens is not None else F.greatest(blanks + 1, F.ceil(F.octet_length(text) / 4)), F.lit(1)).cast("bigint").alias("tokens"),
             F.xxhash64(text).alias("group"),
         ),
         work,
@@ -103,7 +106,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tokens: Column | None
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("within")).alias("slot"))
 
 
-def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of every document, sizes levelled."""
-    out = shard_documents(read_table(spark, folder, "documents"))
+def balanced_shards(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The shard and slot of every document, sizes levelled; without a tokenizer's folder tokens are estimated."""
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    tokens = token_counts(tokenizer_dir)("text") if tokenizer_dir else None
+    out = shard_documents(read_table(spark, folder, "documents"), tokens=tokens)
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

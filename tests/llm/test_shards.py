@@ -1,7 +1,10 @@
+import os
+import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
-from adlake.llm.shards import shard_documents
+from adlake.llm.packing import token_ids
+from adlake.llm.shards import balanced_shards, shard_documents
 
 SCHEMA = "doc_id long, text string, shard string, size int"
 
@@ -30,6 +33,17 @@ def test_levels_bytes_and_rows_and_keeps_copies_together(spark):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def test_levels_tokens_of_texts_without_spaces(spark, tmp_path):
+    rng = random.Random(3)
+    size = lambda: rng.randrange(2000, 6000)
+    docs = [(i, "".join(rng.choices("abcdefgh0123456789", k=size())) if rng.random() < 0.5 else "-" * size(), "x", 1) for i in range(800)]
+    spark.createDataFrame(docs, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = Counter()
+    for r in balanced_shards(spark, str(tmp_path)).collect():
+        tokens[r.shard] += len(token_ids(docs[r.doc_id][1], os.environ["TOKENIZER_DIR"]))
+    assert max(tokens.values()) < 1.1 * min(tokens.values())
+
+
 def test_cuts_a_group_that_holds_a_third_of_all_rows(spark):
     docs = [(i, "the same text" if i % 3 == 0 else f"own text {i:06}", None, None) for i in range(6000)]
     rows = shard_documents(spark.createDataFrame(docs, SCHEMA), 16).collect()
