@@ -47,19 +47,30 @@ class KeyFilter:
         return tuple((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0 for bits in self.bits)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows sorted by `key` in tables of about GROUP_BYTES that cut no group."""
+def _parts(table: pa.Table, keys: np.ndarray, most: int) -> Iterator[pa.Table]:
+    """`table` cut between its groups into parts of about `most` bytes."""
+    step = max(1, int(len(keys) * most / max(table.nbytes, 1)))
+    lo = 0
+    while lo < len(keys):
+        hi = int(np.searchsorted(keys, keys[min(lo + step, len(keys)) - 1], "right"))
+        yield table.slice(lo, hi - lo)
+        lo = hi
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, most: int = GROUP_BYTES) -> Iterator[pa.Table]:
+    """Rows sorted by `key` in tables of about `most` bytes that cut no group."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= GROUP_BYTES:
+        if size >= most:
             table = pa.Table.from_batches(held).combine_chunks()
             keys = table[key].to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))
             if cut:
-                yield table.slice(0, cut)
+                yield from _parts(table.slice(0, cut), keys[:cut], most)
             held = table.slice(cut).to_batches()
             size = 0
     if held:
-        yield pa.Table.from_batches(held)
+        table = pa.Table.from_batches(held).combine_chunks()
+        yield from _parts(table, table[key].to_numpy(), most)

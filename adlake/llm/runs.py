@@ -23,14 +23,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from adlake.llm.buckets import COUNTED, KeyFilter, whole_groups
 from adlake.llm.storage import written
-from adlake.llm.words import mix, powers, utf8, window_hashes
+from adlake.llm.words import mix, powers, token_values, utf8, window_hashes
 
-HOT_RUNS = 50_000
+# Comparing takes about 55 bytes of memory for each packed byte, and a run packs up to two windows.
+HOT_RUNS = 5_000
+COMPARED_BYTES = 2 << 20
 SEGMENT_TOKENS = 1 << 18
 _PLACE = np.uint64(4 * SEGMENT_TOKENS - 1)
 FOUND = "minimiser bigint, fingerprint bigint, doc bigint, digest bigint, at bigint, windows bigint, packed binary"
 
-# Tokens of a batch of texts: their 64-bit values, each text's offsets in them, and each token's start and end byte.
+# Tokens of a batch of texts: bytes or 64-bit hashes, each text's offsets in them, and each token's start and end byte.
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray | None]
 
 
@@ -76,7 +78,7 @@ def find_runs(values: np.ndarray, bounds: np.ndarray, kind: Windows) -> Iterator
     """
     ends = bounds[1:]
     for lo, hi in segments(bounds):
-        part = values[lo : hi + kind.length - 1]
+        part = token_values(values[lo : hi + kind.length - 1])
         if len(part) < kind.length:
             continue
         grams = window_hashes(part, kind.gram)
@@ -161,7 +163,7 @@ def _compare(kind: Windows, repeated: Compare):
     """For each distinct run the stretches of its windows that occur in another place of its bucket."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "minimiser"):
+        for table in whole_groups(batches, "minimiser", COMPARED_BYTES):
             keys, prints, docs = (table[c].to_numpy() for c in ("minimiser", "fingerprint", "doc"))
             order = np.lexsort((docs, prints, keys))
             new = np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(prints[order]) != 0)])

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlake.llm.runs import Windows, keyed, merged, repeated_tokens
-from adlake.llm.words import byte_values, mix, window_hashes
+from adlake.llm.words import mix, window_hashes
 from adlake.session import run_dir
 from adlake.sources.tables import read_table
 
@@ -18,7 +18,7 @@ KEPT = "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint
 
 
 def _bytes(data: np.ndarray, offsets: np.ndarray):
-    return byte_values(data), offsets, None, None
+    return data, offsets, None, None
 
 
 def _repeated(values: np.ndarray, start: np.ndarray, bucket: np.ndarray, doc: np.ndarray) -> np.ndarray:

@@ -53,13 +53,13 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every run of `width` consecutive 64-bit values (empty if there are fewer)."""
+    """Hash of every run of `width` consecutive bytes or 64-bit values (empty if there are fewer)."""
     n = len(values)
     if n < width:
         return np.zeros(0, dtype=np.uint64)
     out = np.empty(n - width + 1, dtype=np.uint64)
     for lo in range(0, len(out), CHUNK_BYTES):
-        part = values[lo : lo + CHUNK_BYTES + width - 1]
+        part = token_values(values[lo : lo + CHUNK_BYTES + width - 1])
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(part * powers(len(part)), out=sums[1:])
         k = len(part) - width + 1
@@ -67,9 +67,9 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def byte_values(data: np.ndarray) -> np.ndarray:
-    """A fixed random 64-bit value for each byte, as input of `window_hashes`."""
-    return _BYTE_VALUES[data]
+def token_values(tokens: np.ndarray) -> np.ndarray:
+    """The 64-bit values of tokens: bytes have a fixed random one each, words are their hashes already."""
+    return _BYTE_VALUES[tokens] if tokens.dtype == np.uint8 else tokens
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -114,3 +114,32 @@ def test_copies_go_whole_however_batches_are_formed(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_passages(empty).count() == 0 and drop_repeated_substrings(empty).count() == 0
+
+
+def peak_mb(work):
+    import tracemalloc
+
+    tracemalloc.start()
+    for _ in work:
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak / (1 << 20)
+
+
+def test_memory_does_not_follow_the_batch_or_a_hot_bucket():
+    """A batch of 64 MB is worked on in segments, and the largest bucket that is compared stays small."""
+    import numpy as np
+    import pyarrow as pa
+    from adlake.llm import substrings
+
+    kind = runs.Windows(substrings._bytes, 400, 16)
+    rng = np.random.default_rng(3)
+    data = rng.integers(97, 123, 64 << 20, dtype=np.uint8)
+    bounds = np.append(np.arange(0, len(data), 20_000), len(data))
+    assert peak_mb(runs.find_runs(*kind.tokens(data, bounds)[:2], kind)) < 80
+
+    packed = pa.array([rng.integers(97, 123, 783, dtype=np.uint8).tobytes() for _ in range(runs.HOT_RUNS)], pa.binary())
+    ids = np.arange(len(packed))
+    one = pa.RecordBatch.from_arrays([pa.array(ids * 0), pa.array(ids), pa.array(ids), packed], names=["minimiser", "fingerprint", "doc", "packed"])
+    assert peak_mb(runs._compare(kind, substrings._repeated)([one])) < 300
