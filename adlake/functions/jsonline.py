@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F, types as T
+from collections.abc import Sequence
 
-from adlake.schemas import INSIGHT_SCHEMA
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 
 def _c(c) -> Column:
@@ -42,16 +42,9 @@ def number_text(value) -> Column:
 
 
 def is_json_object(line) -> Column:
-    """True when the text is exactly one JSON object, surrounding whitespace allowed.
-
-    The parser on its own stops after the first value, so trailing text is
-    caught by parsing the line as the only element of an array: anything after
-    the object makes the array invalid or longer than one element. Text that
-    closes the array itself, as in `{}],[{}`, fails as the only value of an
-    object.
-    """
+    """True when the text is exactly one JSON object, surrounding whitespace allowed."""
     c = _c(line)
-    return c.rlike(r"^\s*\{") & c.rlike(r"\}\s*$") & _is_one_value(c)
+    return c.isNotNull() & _whole(_wrapped(c, F.lit(False), T.StructType())).isNotNull()
 
 
 def is_json_array(text) -> Column:
@@ -61,6 +54,7 @@ def is_json_array(text) -> Column:
 
 
 def _is_one_value(c: Column) -> Column:
+    """Text that closes the array, as in `[]],[[]`, fails as the only value of an object; text after the value fails in the array."""
     wrapped = F.concat(F.lit("["), c, F.lit("]"))
     return (
         F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
@@ -68,20 +62,47 @@ def _is_one_value(c: Column) -> Column:
     )
 
 
-def parse_object(line, schema: T.StructType) -> Column:
-    """Parse a line as a JSON object over `schema`; any non-object gives a NULL struct.
+# The wrapper's second key; no line can hold it, since it is a noncharacter.
+_KEYS = ("line", _MARK)
+
 
-    String fields take JSON strings as given and any other JSON value as its
-    compact JSON text; absent keys and JSON null give NULL; unknown keys are
-    dropped. Read the fields with `number_text`, which gives numbers as written.
+def _wrapped(text: Column, quoted: Column, schema: T.StructType) -> Column:
+    """Parse text as the first of two values of an object; the second is NULL unless numbers were `quoted`.
+
+    The parser stops after one value, so text behind an object would pass unseen. Here only one whole object leaves
+    the wrapper with its two keys: text that closes it loses the second, text with a further key adds a third. So
+    one parse both checks the text and reads its fields.
     """
-    c = _c(line)
-    return F.when(is_json_object(c), F.from_json(keep_numbers(c), schema))
+    wrapper = F.concat(F.lit('{"line":'), text, F.when(quoted, f',"{_MARK}":{{}}}}').otherwise(f',"{_MARK}":null}}'))
+    return F.from_json(wrapper, T.MapType(T.StringType(), schema), {"allowUnquotedControlChars": "true"})
 
 
-def parse_insight(line) -> Column:
-    """Parse a landed line into the 96 insight strings."""
-    return parse_object(line, INSIGHT_SCHEMA)
+def _whole(parsed: Column) -> Column:
+    """The line's struct and the mark, or NULL if the line wasn't exactly one object."""
+    values = F.map_values(parsed)
+    return F.when((F.map_keys(parsed) == F.array(*map(F.lit, _KEYS))) & values[0].isNotNull(), values)
+
+
+def parse_objects(rows: DataFrame, fields: Sequence[str], name: str = "_j") -> DataFrame:
+    """Add the column `name` with the texts of `fields` in each `line`, to be read with `field_texts`.
+
+    It is NULL if the line isn't exactly one JSON object. JSON strings are taken as given and any other JSON value as its
+    compact JSON text, numbers as written; absent keys and JSON null give NULL; unknown keys are dropped.
+    Each step is used more than once by the next, so the optimizer keeps them apart and does each once per line. An array
+    instead of a column per field keeps the generated code small enough to be compiled.
+    """
+    line, own = F.col("line"), F.col(name)
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    rows = rows.select(*rows.columns, line.rlike(_REWRITTEN).alias(name))
+    rows = rows.withColumn(name, _wrapped(F.when(own, quote_numbers(line)).otherwise(line), own, schema))
+    texts = F.struct(F.array(*[own[0][f] for f in fields]).alias("texts"), own[1].isNotNull().alias("marked"))
+    rows = rows.withColumn(name, _whole(own)).withColumn(name, F.when(own.isNotNull(), texts))
+    return rows.withColumn(name, F.when(own["marked"], F.transform(own["texts"], number_text)).otherwise(own["texts"]))
+
+
+def field_texts(parsed: str, fields: Sequence[str]) -> list[Column]:
+    """The fields of a column that `parse_objects` made of the same fields."""
+    return [F.get(parsed, k).alias(f) for k, f in enumerate(fields)]
 
 
 def json_value_text(json_col, path: str) -> Column:

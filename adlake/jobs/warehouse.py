@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlake.functions import localtime as lt
-from adlake.functions.jsonline import is_blank, number_text, parse_object
+from adlake.functions.jsonline import field_texts, is_blank, parse_objects
 from adlake.jobs.common import REPORT_AS_OF, new_run, tables
 from adlake.jobs import sqlparts as _q
 from adlake.operators import quality
@@ -201,7 +201,7 @@ def align_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Typed keys plus `spend` of every landed row, padded to the fact table's 97 columns."""
     lines, fact = tables(spark, folder, "landing_lines", "campaign_metrics")
     rows = load.key_rows(lines)
-    part = rows.select(*FACT_KEY, number_text(parse_object("line", T.StructType([T.StructField("spend", T.StringType())]))["spend"]).alias("spend"))
+    part = parse_objects(rows, ["spend"]).select(*FACT_KEY, *field_texts("_j", ["spend"]))
     return as_fields(align_op(part, fact.schema), FACT_LEAD)
 
 

@@ -18,11 +18,6 @@ def any_null(keys: Sequence[str] = FACT_KEY) -> Column:
     return cond
 
 
-def split_null_keys(df: DataFrame, keys: Sequence[str] = FACT_KEY) -> tuple[DataFrame, DataFrame]:
-    """(rows with every key set, rows with a NULL key column)."""
-    return df.filter(~any_null(keys)), df.filter(any_null(keys))
-
-
 def null_key_rejects(parsed: DataFrame, keys: Sequence[str] = FACT_KEY) -> DataFrame:
     """Rows with a NULL key column, listing which keys are NULL and whether the line was malformed.
 

@@ -2,33 +2,35 @@
 
 Batch preparation parses only the key and ordering fields of every line,
 keeps one line per key with a grouped max (partial aggregation absorbs hot
-keys), and parses the full 96 fields only for the surviving lines. The upsert
-reads just the months the batch touches, merges them in a staging folder and
-swaps them in with a dynamic partition overwrite, so other months' files are
-never rewritten.
+keys), and parses the full 96 fields only for the surviving lines. A load writes
+the lines with their keys once, and both its rejects and its rows come from there. The upsert
+reads just the months the batch touches, writes their merged rows beside them and
+switches the table to a version with the new months, so other months' files are
+never rewritten and readers see a load as a whole or not at all.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
-from adlake.functions.jsonline import is_blank, number_text, parse_insight, parse_object
+from adlake.functions.jsonline import field_texts, is_blank, parse_objects
 from adlake.operators.dedup import keep_greatest
 from adlake.operators.merge import merge_upsert
-from adlake.operators.quality import null_key_rejects, split_null_keys
+from adlake.operators.quality import any_null, null_key_rejects
 from adlake.operators.shape import as_instant, parse_timestamps, with_month
 from adlake.schemas import (
     FACT_COLUMNS, FACT_KEY, FACT_MONTH_SCHEMA, FACT_SCHEMA, INSIGHT_FIELDS, MONTH_COLUMN, STAMP_COLUMN, TIME_FIELDS,
-    strings,
 )
-from adlake.sinks.fs import is_table, remove_owned
-from adlake.sinks.tables import overwrite_staging, spread, write_month_partitioned
+from adlake.sinks import versions
+from adlake.sinks.fs import remove_owned
+from adlake.sinks.tables import overwrite_staging
 from adlake.sources.landing import run_instant
 
-_ORDER_FIELDS = strings(("campaign_id", "date_start", "date_stop", "updated_time"))
+_ORDER_FIELDS = (*FACT_KEY, "updated_time")
 
 
 def key_rows(lines: DataFrame) -> DataFrame:
@@ -39,9 +41,9 @@ def key_rows(lines: DataFrame) -> DataFrame:
     generator, so each line is parsed once, after any join that narrows the
     lines, instead of the parse being inlined into every predicate.
     """
-    rows = lines.filter(~is_blank(F.col("line")))
-    rows = rows.select(*rows.columns, F.explode(F.array(parse_object(F.col("line"), _ORDER_FIELDS))).alias("_k"))
-    out = rows.select(*[c for c in rows.columns if c != "_k"], *[number_text(F.col("_k")[f]).alias(f) for f in _ORDER_FIELDS.fieldNames()])
+    rows = parse_objects(lines.filter(~is_blank(F.col("line"))), _ORDER_FIELDS)
+    rows = rows.select(*lines.columns, F.explode(F.array("_j")).alias("_k"))
+    out = rows.select(*lines.columns, *field_texts("_k", _ORDER_FIELDS))
     return parse_timestamps(out, ("date_start", "date_stop", "updated_time"))
 
 
@@ -60,17 +62,32 @@ def full_rows(survivors: DataFrame, as_of, extra: tuple[str, ...] = ()) -> DataF
 
     `as_of` is an instant (literal) or a column of the survivors.
     """
-    parsed = survivors.select(*extra, parse_insight(F.col("line")).alias("_j"), as_instant(as_of).alias(STAMP_COLUMN))
-    rows = parsed.select(*extra, *[number_text(F.col("_j")[f]).alias(f) for f in INSIGHT_FIELDS], STAMP_COLUMN)
+    parsed = parse_objects(survivors.select("line", *extra, as_instant(as_of).alias(STAMP_COLUMN)), INSIGHT_FIELDS)
+    rows = parsed.select(*extra, *field_texts("_j", INSIGHT_FIELDS), STAMP_COLUMN)
     return parse_timestamps(rows, TIME_FIELDS).select(*extra, *FACT_COLUMNS)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Batch:
-    """A prepared load batch: deduplicated fact rows and the rejected NULL-key lines."""
+    """A load's lines with their typed keys; `reduce` makes deduplicated fact rows of those that may be loaded."""
+
+    keyed: DataFrame
+    reduce: Callable[[DataFrame], DataFrame]
+    reject_null_keys: bool = True
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.reduce(self.keyed.filter(~any_null()) if self.reject_null_keys else self.keyed)
+
+    @property
+    def rejects(self) -> DataFrame:
+        """Lines with a NULL key column, unless such keys are loaded."""
+        return null_key_rejects(self.keyed if self.reject_null_keys else self.keyed.limit(0))
 
-    rows: DataFrame
-    rejects: DataFrame | None
+    def written(self, folder: str) -> Batch:
+        """The same batch over a table of its lines and keys, so that no line is parsed for its key again."""
+        self.keyed.write.parquet(folder)
+        return replace(self, keyed=self.keyed.sparkSession.read.schema(self.keyed.schema).parquet(folder))
 
 
 def prepare_batch(
@@ -92,12 +109,11 @@ def prepare_batch(
         k = k.join(listing.select("object_path", "updated_at"), "object_path", "left")
     if order is None:
         order = by_object_order() if listing is not None else by_run_order()
-    rejects = None
-    if reject_null_keys:
-        k, bad = split_null_keys(k)
-        rejects = null_key_rejects(bad)
-    survivors = keep_greatest(k, FACT_KEY, order, carry=["line", "object_path", "line_no"])
-    return Batch(full_rows(survivors, as_of), rejects)
+
+    def reduce(keyed: DataFrame) -> DataFrame:
+        return full_rows(keep_greatest(keyed, FACT_KEY, order, carry=["line", "object_path", "line_no"]), as_of)
+
+    return Batch(k, reduce, reject_null_keys)
 
 
 @dataclass
@@ -114,8 +130,8 @@ class LoadReport:
 
 
 def read_fact(spark: SparkSession, path: str, with_month_column: bool = False) -> DataFrame:
-    """Read the month-partitioned fact table in its declared schema."""
-    df = spark.read.schema(FACT_MONTH_SCHEMA).parquet(path)
+    """Read the newest version of the month-partitioned fact table in its declared schema."""
+    df = versions.read(spark, path, FACT_MONTH_SCHEMA)
     return df if with_month_column else df.select(*FACT_COLUMNS)
 
 
@@ -123,7 +139,6 @@ def upsert_months(
     spark: SparkSession,
     table: str,
     batch: DataFrame,
-    work: str,
     keys=FACT_KEY,
     preserve=(STAMP_COLUMN,),
     reject_duplicates: bool = False,
@@ -132,42 +147,30 @@ def upsert_months(
     """Upsert `batch` into the month-partitioned `table`, rewriting only the batch's months.
 
     Creates the table from the batch when it does not exist. Returns
-    (created, months touched). The merged months are staged in a new folder
-    under `work`, which this call removes once the swap is done. If the swap
-    fails, some of the table's months may be gone; the folder then stays and
-    the error names it, so that they can be copied back.
+    (created, months touched). The months' merged rows are written once, beside the old ones, and become
+    visible together when the table's version is switched; if the load fails before, the table is as it was.
     """
+    base = versions.newest(spark, table)
     batch = with_month(batch)
-    if not is_table(spark, table):
-        write_month_partitioned(batch, table)
+    if base is None:
+        versions.replace_months(batch, table, None)
         return True, []
     months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
     if not months:
         return False, []
     target = pruned_target(spark, table, months, schema)
     merged = merge_upsert(target, batch.drop(MONTH_COLUMN), keys, preserve, reject_duplicates=reject_duplicates)
-    stage = f"{work}/merged-{uuid.uuid4().hex[:8]}"
-    write_month_partitioned(merged, stage, mode="overwrite")
-    try:
-        swap_months(spark.read.schema(_with_month(schema)).parquet(stage), table)
-    except Exception as error:
-        raise RuntimeError(f"the months {months} of {table} were not replaced; their merged rows are in {stage}") from error
-    remove_owned(spark, stage)
+    versions.replace_months(merged, table, base)
     return False, months
 
 
-def swap_months(merged: DataFrame, table: str) -> None:
-    """Replace the months that `merged` holds, and no others."""
-    spread(merged, MONTH_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(table)
-
-
 def pruned_target(spark: SparkSession, table: str, months: list, schema=FACT_SCHEMA) -> DataFrame:
     """The rows of `months` (None meaning the NULL month), read with a partition filter so no other month is scanned."""
     known = [m for m in months if m is not None]
     touched = F.col(MONTH_COLUMN).isin(known) if known else F.lit(False)
     if None in months:
         touched = touched | F.col(MONTH_COLUMN).isNull()
-    return spark.read.schema(_with_month(schema)).parquet(table).filter(touched).drop(MONTH_COLUMN)
+    return versions.read(spark, table, _with_month(schema)).filter(touched).drop(MONTH_COLUMN)
 
 
 def _with_month(schema):
@@ -182,33 +185,36 @@ def load_batch(
     table: str,
     work: str,
     rejects_table: str | None = None,
+    rejects_mode: str = "append",
 ) -> LoadReport:
-    """Stage a prepared batch, write its rejects, then create or upsert the fact table.
+    """Write the batch's lines with their keys, then its rejects and its staged rows from there, and create or upsert the fact table.
 
-    The staging table is run-scoped and dropped afterwards, on success and on
+    Both working tables belong to the run and are dropped afterwards, on success and on
     failure.
     """
     report = LoadReport(target=table)
-    if batch.rejects is not None and rejects_table is not None:
-        obs_r = Observation("rejected")
-        batch.rejects.observe(obs_r, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(rejects_table)
-        report.rejected_rows = int(obs_r.get.get("rows", 0))
-    stage = f"{work}/staging-{uuid.uuid4().hex[:8]}"
+    stage, keyed = (f"{work}/{name}-{uuid.uuid4().hex[:8]}" for name in ("staging", "keyed"))
     try:
+        if rejects_table is not None:
+            batch = batch.written(keyed)
+            obs_r = Observation("rejected")
+            batch.rejects.observe(obs_r, F.count(F.lit(1)).alias("rows")).write.mode(rejects_mode).parquet(rejects_table)
+            report.rejected_rows = int(obs_r.get.get("rows", 0))
         obs = Observation("staged")
         overwrite_staging(batch.rows, stage, obs)
         report.staged_rows = int(obs.get.get("rows", 0))
         staged = spark.read.schema(FACT_SCHEMA).parquet(stage)
-        report.created, report.months = upsert_months(spark, table, staged, work)
+        report.created, report.months = upsert_months(spark, table, staged)
     finally:
         remove_owned(spark, stage)
+        remove_owned(spark, keyed)
     report.target_rows = read_fact(spark, table).count()
     return report
 
 
 def seed_fact_table(fact: DataFrame, table: str) -> None:
-    """Store an existing fact snapshot as the month-partitioned table."""
-    write_month_partitioned(fact.select(*FACT_COLUMNS), table)
+    """Store an existing fact snapshot as the first version of the month-partitioned table."""
+    versions.replace_months(fact.select(*FACT_COLUMNS), table, None)
 
 
 def merge_partial_columns(
@@ -228,15 +234,14 @@ def merge_partial_columns(
     """
     types = {f.name: f.dataType for f in schema.fields}
     typed = rows.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in rows.columns])
-    if not is_table(spark, table):
-        empty = spark.createDataFrame([], schema)
-        write_month_partitioned(empty, table)
+    if versions.newest(spark, table) is None:
+        versions.replace_months(spark.createDataFrame([], schema), table, None)
     work = work or f"{table}-work"
     batch = f"{work}/partial-{uuid.uuid4().hex[:8]}"
     try:
         typed.write.parquet(batch)  # read several times below
         return upsert_months(
-            spark, table, spark.read.schema(typed.schema).parquet(batch), work, keys=keys,
+            spark, table, spark.read.schema(typed.schema).parquet(batch), keys=keys,
             preserve=tuple(except_columns) + (STAMP_COLUMN,), reject_duplicates=True, schema=schema,
         )
     finally:
@@ -257,11 +262,14 @@ def replay_runs(listing: DataFrame, lines: DataFrame) -> Batch:
     """
     runs = listing.select("object_path", run_instant(F.col("object_path")).alias("run_instant"))
     k = key_rows(lines).join(runs.filter(F.col("run_instant").isNotNull()), "object_path")
-    k, bad = split_null_keys(k)
     order = ["run_instant", *by_run_order()]
     best = F.max(F.struct(*[F.col(o) if isinstance(o, str) else o.alias(f"_o{i}") for i, o in enumerate(order)],
                           "line_no"))
-    survivors = k.groupBy(*FACT_KEY).agg(best.alias("_b"), F.min("run_instant").alias("first_run")).select(
-        *FACT_KEY, "_b.line", "_b.object_path", "_b.line_no", "first_run"
-    )
-    return Batch(full_rows(survivors, F.col("first_run")), null_key_rejects(bad))
+
+    def reduce(keyed: DataFrame) -> DataFrame:
+        survivors = keyed.groupBy(*FACT_KEY).agg(best.alias("_b"), F.min("run_instant").alias("first_run")).select(
+            *FACT_KEY, "_b.line", "_b.object_path", "_b.line_no", "first_run"
+        )
+        return full_rows(survivors, F.col("first_run"))
+
+    return Batch(k, reduce)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adlake.functions.instants import parse_iso_instant
-from adlake.functions.jsonline import is_blank, number_text, parse_insight
+from adlake.functions.jsonline import field_texts, is_blank, parse_objects
 from adlake.schemas import INSIGHT_FIELDS
 
 PREFIXES: tuple[str, ...] = ("ads1/", "ads2/")
@@ -143,10 +143,9 @@ def scan_insight_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     values give their JSON text, and a line that is not exactly one JSON
     object gives a row that is NULL in every field. Blank lines give no row.
     """
-    rows = lines.filter(~is_blank(F.col("line")))
-    rows = rows.select(*rows.columns, parse_insight(F.col("line")).alias("_j"))
+    rows = parse_objects(lines.filter(~is_blank(F.col("line"))), INSIGHT_FIELDS)
     extra = ["line"] if keep_line else []
-    return rows.select("object_path", "line_no", *extra, *[number_text(F.col("_j")[f]).alias(f) for f in INSIGHT_FIELDS])
+    return rows.select("object_path", "line_no", *extra, *field_texts("_j", INSIGHT_FIELDS))
 
 
 def union_batches(parts: Sequence[DataFrame]) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adlake.plans import load
@@ -26,10 +25,10 @@ from adlake.session import prepare
 
 
 BUNDLE = "object_path string, line_no int, line string, updated_at timestamp"
-MAX_FILES = 1000
+MAX_BYTES = 64 << 30
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = MAX_FILES, bundled: bool = False) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, max_bytes_per_trigger: int = MAX_BYTES, bundled: bool = False) -> DataFrame:
     """Lines of landing objects as they arrive, with their object path and modification time.
 
     Objects are found at any depth, as in a bucket laid out
@@ -37,7 +36,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     keeps its trailing CR. With `bundled`, files are Parquet and hold the lines of
     many small objects, each line with its object's path and exact update time.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxBytesPerTrigger", f"{max_bytes_per_trigger}b")
     if bundled:
         return reader.schema(BUNDLE).parquet(landing_dir)
     return reader.option("lineSep", "\n").text(landing_dir).select(
@@ -50,19 +49,9 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 def apply_micro_batch(spark: SparkSession, lines: DataFrame, batch_id: int, table: str, work: str,
                       rejects_dir: str) -> load.LoadReport:
-    """Parse, stamp, reject, deduplicate and upsert one micro-batch.
-
-    The micro-batch feeds several writes, so it is persisted for their
-    duration (its size is bounded by `maxFilesPerTrigger`) and released after.
-    """
-    stamp = dt.datetime.now(dt.timezone.utc)
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch = load.prepare_batch(lines, stamp, order=load.by_object_order())
-        batch.rejects.write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
-        return load.load_batch(spark, load.Batch(batch.rows, None), table, f"{work}/batch-{batch_id}")
-    finally:
-        lines.unpersist()
+    """Parse, stamp, reject, deduplicate and upsert one micro-batch; its files are read once."""
+    batch = load.prepare_batch(lines, dt.datetime.now(dt.timezone.utc), order=load.by_object_order())
+    return load.load_batch(spark, batch, table, f"{work}/batch-{batch_id}", f"{rejects_dir}/batch={batch_id}", "overwrite")
 
 
 def run_ingest(
@@ -72,12 +61,12 @@ def run_ingest(
     checkpoint: str,
     rejects_dir: str,
     work: str,
-    max_files_per_trigger: int = MAX_FILES,
+    max_bytes_per_trigger: int = MAX_BYTES,
     bundled: bool = False,
 ) -> int:
     """Process every available landing object, then stop; returns the number of micro-batches run.
 
-    `max_files_per_trigger` bounds a micro-batch; see `landing_stream` for `bundled`.
+    A micro-batch takes files up to `max_bytes_per_trigger`, or one file that is larger; see `landing_stream` for `bundled`.
     """
     prepare(spark)
     seen = []
@@ -87,7 +76,7 @@ def run_ingest(
         seen.append(batch_id)
 
     q = (
-        landing_stream(spark, landing_dir, max_files_per_trigger, bundled)
+        landing_stream(spark, landing_dir, max_bytes_per_trigger, bundled)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

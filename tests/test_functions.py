@@ -27,6 +27,14 @@ def test_json_object_check(spark):
         '{"a":1}]': False,
         '{"a":1}],[{"b":2}': False,
         '{"a":"}],[{"}': True,
+        '{"a":1}} x': False,
+        '{"a":1},"b":{"c":2}': False,
+        '{"a":1},"line":{"c":2}': False,
+        '{"a":1},"quoted":null} x': False,
+        '{"a":"tab\t"}': True,
+        "{}": True,
+        "null": False,
+        '"a"': False,
         "": False,
     }
     df = spark.createDataFrame([(k,) for k in cases], "line string")

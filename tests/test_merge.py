@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 
 from adlake.operators.dedup import keep_greatest
 from adlake.operators.merge import merge_upsert
-from adlake.plans import load
-from adlake.schemas import FACT_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1)
 T1 = dt.datetime(2025, 2, 1)
@@ -103,26 +101,3 @@ def test_merge_has_one_plan_without_a_forced_broadcast(spark):
     batch = spark.createDataFrame([("c1", D, D, "15", T1), ("c4", D, D, "40", T1)], SCHEMA)
     plan = merge_upsert(target, batch, KEYS)._jdf.queryExecution().optimizedPlan().toString()
     assert "FullOuter" in plan and "broadcast" not in plan
-
-
-def test_failed_swap_keeps_the_merged_months(spark, scratch, monkeypatch):
-    fact = spark.createDataFrame([], FACT_SCHEMA)
-    row = {f.name: None for f in FACT_SCHEMA.fields}
-    def one(key, day, spend):
-        return spark.createDataFrame([tuple((row | {"campaign_id": key, "date_start": day, "date_stop": day, "spend": spend}).values())], FACT_SCHEMA)
-    table = f"{scratch}/fact"
-    load.seed_fact_table(fact.union(one("a", dt.datetime(2026, 9, 1), "1")).union(one("b", dt.datetime(2026, 10, 1), "2")).union(one(None, None, "3")), table)
-    before = rows(load.read_fact(spark, table))
-
-    def fail(merged, table):
-        raise OSError("no space left")
-
-    with monkeypatch.context() as m:
-        m.setattr(load, "swap_months", fail)
-        with pytest.raises(RuntimeError, match="merged rows are in") as error:
-            load.upsert_months(spark, table, one("b", dt.datetime(2026, 10, 1), "5"), f"{scratch}/work")
-    assert rows(load.read_fact(spark, table)) == before
-    saved = spark.read.parquet(str(error.value).rsplit(" ", 1)[1])
-    assert [r["spend"] for r in saved.collect()] == ["5"]
-    load.swap_months(saved.select(*load.read_fact(spark, table, with_month_column=True).columns), table)
-    assert sorted(r["spend"] for r in load.read_fact(spark, table).collect()) == ["1", "3", "5"]

@@ -70,7 +70,7 @@ def test_upsert_rewrites_only_touched_months(spark, scratch):
 
     before = snapshot()
     batch = fact_rows(spark, [("b", OCT, "3", T0.replace(month=2)), ("c", OCT, "4", T0.replace(month=2))])
-    created, months = load.upsert_months(spark, table, batch, f"{scratch}/work")
+    created, months = load.upsert_months(spark, table, batch)
     assert not created and months == [dt.date(2026, 10, 1)]
     after = snapshot()
     untouched = [p for p in before if f"{MONTH_COLUMN}=2026-09-01" in p or "__HIVE_DEFAULT_PARTITION__" in p]
