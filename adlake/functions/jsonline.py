@@ -88,16 +88,19 @@ def parse_objects(rows: DataFrame, fields: Sequence[str], name: str = "_j") -> D
 
     It is NULL if the line isn't exactly one JSON object. JSON strings are taken as given and any other JSON value as its
     compact JSON text, numbers as written; absent keys and JSON null give NULL; unknown keys are dropped.
-    Each step is used more than once by the next, so the optimizer keeps them apart and does each once per line. An array
-    instead of a column per field keeps the generated code small enough to be compiled.
+    Each step is used more than once by the next, so the optimizer keeps them apart and does each once per line. The last
+    is a one-element generator: a filter on a parsed field can't be pushed beneath it, which would repeat the parse in the
+    filter. An array instead of a column per field keeps the generated code small enough to be compiled.
     """
     line, own = F.col("line"), F.col(name)
+    columns = rows.columns
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    rows = rows.select(*rows.columns, line.rlike(_REWRITTEN).alias(name))
+    rows = rows.select(*columns, line.rlike(_REWRITTEN).alias(name))
     rows = rows.withColumn(name, _wrapped(F.when(own, quote_numbers(line)).otherwise(line), own, schema))
     texts = F.struct(F.array(*[own[0][f] for f in fields]).alias("texts"), own[1].isNotNull().alias("marked"))
     rows = rows.withColumn(name, _whole(own)).withColumn(name, F.when(own.isNotNull(), texts))
-    return rows.withColumn(name, F.when(own["marked"], F.transform(own["texts"], number_text)).otherwise(own["texts"]))
+    written = F.when(own["marked"], F.transform(own["texts"], number_text)).otherwise(own["texts"])
+    return rows.select(*columns, F.explode(F.array(written)).alias(name))
 
 
 def field_texts(parsed: str, fields: Sequence[str]) -> list[Column]:

@@ -43,9 +43,9 @@ def account_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Campaigns listed for each discovered account; failed chains are isolated."""
+    """Every discovered account's campaigns, requested with their insights and answered by recorded pages; failed chains are isolated."""
     (pages,) = tables(spark, folder, "api_pages")
-    return api.campaign_fanout(pages)
+    return chain.fan_out(api.discover_accounts(pages), chain.recorded(pages))
 
 
 def flatten_insights(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,10 @@ def extract_to_landing(spark: SparkSession, folder: str) -> DataFrame:
 def jsonl_landing_write(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows written as JSON Lines per (run, source), one partition rewritten, then read back."""
     rows, _, _ = _landed(spark, folder)
-    path = f"{new_run(spark, 'jsonl_landing_write')}/landing"
+    run = new_run(spark, "jsonl_landing_write")
+    path = f"{run}/landing"
+    rows.write.parquet(f"{run}/extraction")  # everything below reads this copy
+    rows = spark.read.parquet(f"{run}/extraction")
     sinks.write_jsonl_landing(rows, path)
     first = rows.select("run_id", "system_user_id").orderBy("run_id", "system_user_id").limit(1)
     sinks.write_jsonl_landing(rows.join(first, ["run_id", "system_user_id"], "left_semi"), path)

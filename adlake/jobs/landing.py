@@ -13,6 +13,7 @@ from adlake.operators.shape import as_fields, as_instant, parse_timestamps, stam
 from adlake.plans.load import by_object_order, key_rows
 from adlake.schemas import FACT_KEY, INSIGHT_LEAD
 from adlake.session import ZONE
+from adlake.sinks.archive import write_archive
 from adlake.sources import landing
 
 SCAN_LEAD = ("object_path", "line_no", *INSIGHT_LEAD)
@@ -132,6 +133,13 @@ def coerce_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     return shape.coerce_to_schema(landing.scan_insight_lines(lines), COERCED_TYPES, keep=("object_path", "line_no"))
 
 
+def landing_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing rewritten as a checked archive in few files: each distinct line with its copies and when it was seen."""
+    listing, lines = tables(spark, folder, "landing_files", "landing_lines")
+    archive = write_archive(listing, lines, f"{new_run(spark, 'landing_compaction')}/archive")
+    return archive.select("line", "copies", "first_object", "first_seen", "last_seen")
+
+
 def localize_timestamps(spark: SparkSession, folder: str, zone: str = ZONE) -> DataFrame:
     """Object update instants as local wall time, typed and as ISO and SQL text."""
     (listing,) = tables(spark, folder, "landing_files")

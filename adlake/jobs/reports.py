@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adlake.jobs.common import tables
+from adlake.jobs import warehouse
+from adlake.jobs.common import REPORT_AS_OF, tables
 from adlake.operators import reports
-from adlake.plans.load import key_rows
+from adlake.operators.dedup import keep_greatest
+from adlake.plans.load import by_object_order, full_rows, key_rows
+from adlake.schemas import FACT_KEY
 from adlake.sources import landing, sheet
 
 
@@ -48,6 +51,22 @@ def landing_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.landing_gaps(scheduled, sheet.configured_sources(s).select("system_user_id"), objects)
 
 
+def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys missing from the table, rows that never landed, and rows that hold other values than landed last."""
+    listing, lines, fact = tables(spark, folder, "landing_files", "landing_lines", "campaign_metrics")
+    keyed = key_rows(lines).join(listing.select("object_path", "updated_at"), "object_path", "left").dropna(subset=list(FACT_KEY))
+    last = keep_greatest(keyed, FACT_KEY, by_object_order(), carry=["line", "object_path"])
+    return reports.reconcile(full_rows(last, REPORT_AS_OF, extra=("object_path",)), fact)
+
+
+def spend_against_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign spent per period beside the status and budget in force, after all landed lines are loaded."""
+    fact = warehouse.with_all_lines(spark, folder, "spend_against_budget")
+    (payloads,) = tables(spark, folder, "campaign_payloads")
+    periods = reports.period_gains(fact).select(*FACT_KEY, "days", "account_currency", "spend")
+    return reports.spend_with_settings(periods, payloads)
+
+
 # Reference SQL (DuckDB dialect, session TimeZone UTC) over the tables registered as views.
 
 CAMPAIGN_PERIOD_REPORT_SQL = r"""

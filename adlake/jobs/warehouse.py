@@ -88,13 +88,18 @@ def load_audit_counts(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> D
     return per_src.unionByName(totals)
 
 
-def merge_upsert(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """Upsert every landed line, one row per key (NULL keys kept and inserted), into the fact table."""
+def with_all_lines(spark: SparkSession, folder: str, job: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """A copy of the fact table into which every landed line is upserted, one row per key (NULL keys kept and inserted)."""
     listing, lines, fact = tables(spark, folder, "landing_files", "landing_lines", "campaign_metrics")
-    run, table = _warehouse(spark, "merge_upsert", fact)
+    run, table = _warehouse(spark, job, fact)
     batch = load.prepare_batch(lines, as_of, listing=listing, reject_null_keys=False)
     load.load_batch(spark, batch, table, run)
-    return as_fields(load.read_fact(spark, table), FACT_LEAD)
+    return load.read_fact(spark, table)
+
+
+def merge_upsert(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Upsert every landed line, one row per key (NULL keys kept and inserted), into the fact table."""
+    return as_fields(with_all_lines(spark, folder, "merge_upsert", as_of), FACT_LEAD)
 
 
 def month_pruned_upsert(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-from adlake.functions.jsonline import is_json_array, is_json_object, number_text, quote_numbers
+from adlake.functions.jsonline import field_texts, is_json_array, is_json_object, number_text, parse_objects, quote_numbers
 from adlake.operators.dedup import keep_greatest
 from adlake.schemas import FACT_KEY, STAMP_COLUMN
 
@@ -72,12 +72,71 @@ def action_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(value: Column) -> Column:
-    """JSON text with object keys in one order; other text as it is."""
-    nested = value.startswith("{") | value.startswith("[")
+def _comparable(value: Column, nested: Column) -> Column:
+    """JSON text with object keys in one order where it was an object or array; other text as it is."""
     return F.when(nested, F.coalesce(F.to_json(F.try_parse_json(value)), value)).otherwise(value)
 
 
+def _nested(payload: str) -> Column:
+    """Which of a JSON object's values are objects or arrays, and not strings that look like one."""
+    values = F.try_parse_json(payload).cast("map<string,variant>")
+    return F.transform_values(values, lambda _, v: F.coalesce(F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), F.lit(False)))
+
+
+# `.0` at the end of a number outside strings.
+_WHOLE_FRACTION = r'(?s)\G((?:[^"]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*?[0-9])\.0(?![0-9.eE])'
+
+
+def same_content(one: Column, two: Column) -> Column:
+    """Whether texts are equal, or both JSON arrays or both objects with equal content, numbers by value."""
+    def content(text: Column) -> Column:
+        whole = is_json_array(text) | is_json_object(text)
+        return F.when(whole, F.regexp_replace(F.to_json(F.try_parse_json(text)), _WHOLE_FRACTION, "$1"))
+
+    nested = one.rlike(r"^\s*[\[{]") & two.rlike(r"^\s*[\[{]")
+    return one.eqNullSafe(two) | (nested & F.coalesce(content(one) == content(two), F.lit(False)))
+
+
+def reconcile(landed: DataFrame, fact: DataFrame) -> DataFrame:
+    """Where the fact table and the rows that landed last disagree.
+
+    `landed` has one row per key, with `object_path`. A key is `missing` from the fact table, an `extra` row never landed,
+    and a pair `differs` in the columns listed in `differing`. Rows with a NULL key column are left out.
+    The stamp of the extraction isn't compared.
+    """
+    columns = [c for c in fact.columns if c not in (*FACT_KEY, STAMP_COLUMN)]
+    texts = F.array(*[F.col(c).cast("string") for c in columns])
+    keys = list(FACT_KEY)
+    ours = landed.dropna(subset=keys).select(*keys, "object_path", texts.alias("landed"))
+    theirs = fact.dropna(subset=keys).select(*keys, texts.alias("stored"))
+    pairs = F.arrays_zip(F.array(*map(F.lit, columns)).alias("name"), F.col("landed"), F.col("stored"))
+    unlike = F.filter(pairs, lambda p: ~p["landed"].eqNullSafe(p["stored"]) & ~same_content(p["landed"], p["stored"]))
+    differing = F.when(F.col("landed").isNotNull() & F.col("stored").isNotNull(), F.transform(unlike, lambda p: p["name"]))
+    status = F.when(F.col("stored").isNull(), "missing").when(F.col("landed").isNull(), "extra").otherwise("differs")
+    rows = ours.join(theirs, keys, "full_outer").select(status.alias("status"), *keys, differing.alias("differing"), "object_path")
+    return rows.filter("status != 'differs' or size(differing) > 0")
+
+
+def spend_with_settings(periods: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each period's spend beside the campaign's settings in the last payload fetched by the end of its last local day.
+
+    Periods and payloads are put in one order of time per campaign, and each period takes the payload before it. Of payloads
+    fetched at once the greatest `payload_id` counts. A key that payload lacks is NULL, whatever earlier ones said.
+    """
+    names = ("id", "status", "daily_budget", "lifetime_budget")
+    parsed = parse_objects(payloads.select("payload_id", "fetched_at", F.col("payload").alias("line")), names)
+    settings = parsed.select("payload_id", "fetched_at", *field_texts("_j", names)).select(
+        F.col("id").alias("campaign_id"), F.col("fetched_at").alias("at"), F.lit(1).alias("kind"), "payload_id",
+        F.struct("payload_id", *names[1:]).alias("setting"),
+    ).filter("campaign_id is not null")
+    local_day_end = F.col("date_stop") + F.expr("interval 17 hours")
+    timed = periods.select("campaign_id", local_day_end.alias("at"), F.lit(0).alias("kind"), F.struct(*periods.columns).alias("period"))
+    order = Window.partitionBy("campaign_id").orderBy("at", "kind", "payload_id")
+    every = timed.unionByName(settings, allowMissingColumns=True)
+    last = every.withColumn("setting", F.last("setting", ignorenulls=True).over(order)).filter("kind = 0")
+    return last.select("period.*", "setting.*")
+
+
 def change_log(payloads: DataFrame) -> DataFrame:
     """Every top-level value that differs between an entity's successive payloads.
 
@@ -103,13 +162,14 @@ def change_log(payloads: DataFrame) -> DataFrame:
     maps = pairs.select(
         "entity", "id", "payload_id", "fetched_at",
         F.from_json(quote_numbers("before"), kind).alias("old"), F.from_json(quote_numbers("payload"), kind).alias("new"),
+        _nested("before").alias("old_nested"), _nested("payload").alias("new_nested"),
     )
     keys = F.array_union(F.map_keys("old"), F.map_keys("new"))
     fields = maps.select("*", F.explode(keys).alias("field")).select(
         "entity", "id", "payload_id", "fetched_at", "field",
-        F.col("old")[F.col("field")].alias("old"), F.col("new")[F.col("field")].alias("new"),
+        *[F.col(c)[F.col("field")].alias(c) for c in ("old", "new", "old_nested", "new_nested")],
     )
-    old, new = number_text(_comparable(F.col("old"))), number_text(_comparable(F.col("new")))
+    old, new = (number_text(_comparable(F.col(c), F.col(f"{c}_nested"))) for c in ("old", "new"))
     return fields.filter(~old.eqNullSafe(new)).select(
         "entity", "id", "payload_id", "fetched_at", "field", number_text("old").alias("old_value"), number_text("new").alias("new_value")
     )

@@ -34,16 +34,9 @@ _ORDER_FIELDS = (*FACT_KEY, "updated_time")
 
 
 def key_rows(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their typed key and `updated_time`, keeping the raw line.
-
-    The parsed struct comes out of a one-element generator: filters on the
-    parsed keys (NULL-key rejects, for one) cannot be pushed beneath a
-    generator, so each line is parsed once, after any join that narrows the
-    lines, instead of the parse being inlined into every predicate.
-    """
+    """Non-blank lines with their typed key and `updated_time`, keeping the raw line."""
     rows = parse_objects(lines.filter(~is_blank(F.col("line"))), _ORDER_FIELDS)
-    rows = rows.select(*lines.columns, F.explode(F.array("_j")).alias("_k"))
-    out = rows.select(*lines.columns, *field_texts("_k", _ORDER_FIELDS))
+    out = rows.select(*lines.columns, *field_texts("_j", _ORDER_FIELDS))
     return parse_timestamps(out, ("date_start", "date_stop", "updated_time"))
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adlake.schemas import INSIGHT_FIELDS
-from adlake.sources.api import ACCOUNTS, ID_LIST, IDENTITY
+from adlake.sources.api import ACCOUNTS, ID_LIST, IDENTITY, listed_campaigns
 from adlake.sources.fetch import Transport, fetch_pages
 
 REQUEST = ("run_id", "system_user_id", "request_path")
@@ -30,6 +30,23 @@ def campaign_params() -> Column:
     return F.create_map(F.lit("fields"), F.lit(fields), F.lit("limit"), F.lit(str(PAGE_SIZE)))
 
 
+def campaign_requests(accounts: DataFrame) -> DataFrame:
+    """One campaigns request per account (`run_id`, `system_user_id`, `account_id`)."""
+    path = F.concat("account_id", F.lit("/campaigns"))
+    return accounts.select("run_id", "system_user_id", path.alias("request_path"), campaign_params().alias("params"))
+
+
+def fan_out(accounts: DataFrame, answers: Answers) -> DataFrame:
+    """Request every account's campaigns and give one row per campaign listed.
+
+    A request with any page whose status isn't 200 gives nothing, without affecting
+    other accounts; nor do accounts without an answer.
+    """
+    pages = answers(campaign_requests(accounts))
+    good = pages.groupBy(*REQUEST).agg(F.min(F.col("status") == 200).alias("ok")).filter("ok")
+    return listed_campaigns(pages.join(good, list(REQUEST), "left_semi"))
+
+
 def recorded(pages: DataFrame) -> Answers:
     """Answers from recorded pages; of several chains for a request the one with the greatest `request_id`."""
     newest = pages.groupBy(*REQUEST).agg(F.max("request_id").alias("request_id"))
@@ -96,8 +113,7 @@ def extract_chain(sources: DataFrame, answers: Answers) -> DataFrame:
     identities = _records(sources.select(*source, F.lit(IDENTITY).alias("request_path"), plain), answers)
     known = identities.filter("outcome = 'ok'").select(*source).distinct()
     accounts = _records(known.select(*source, F.lit(ACCOUNTS).alias("request_path"), plain), answers)
-    listed = accounts.filter("outcome = 'ok'").select(*source, "record_id").distinct()
-    path = F.concat("record_id", F.lit("/campaigns"))
-    campaigns = _records(listed.select(*source, path.alias("request_path"), campaign_params().alias("params")), answers)
+    listed = accounts.filter("outcome = 'ok'").select(*source, F.col("record_id").alias("account_id")).distinct()
+    campaigns = _records(campaign_requests(listed), answers)
     out = identities.unionByName(accounts).unionByName(campaigns)
     return out.select(*REQUEST, "params", "outcome", "record_id")

@@ -36,7 +36,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_bytes_per_trigger:
     keeps its trailing CR. With `bundled`, files are Parquet and hold the lines of
     many small objects, each line with its object's path and exact update time.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxBytesPerTrigger", f"{max_bytes_per_trigger}b")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if bundled:
         return reader.schema(BUNDLE).parquet(landing_dir)
     return reader.option("lineSep", "\n").text(landing_dir).select(

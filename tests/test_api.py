@@ -58,7 +58,7 @@ def test_discovery_fanout_flatten(spark):
     p = fixture_pages(spark)
     acc = sorted(r["account_id"] for r in api.discover_accounts(p).collect())
     assert acc == ["act_1", "act_2", "act_3"]
-    fan = sorted((r["account_id"], r["campaign_id"], r["has_insights"]) for r in api.campaign_fanout(p).collect())
+    fan = sorted((r["account_id"], r["campaign_id"], r["has_insights"]) for r in chain.fan_out(api.discover_accounts(p), chain.recorded(p)).collect())
     assert fan == [("act_1", "k1", True), ("act_1", "k2", False)]
     flat = api.flatten_insights(p).collect()
     assert sorted(r["campaign_id"] for r in flat) == ["k1", "k3"]

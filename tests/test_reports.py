@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlake.jobs import reports
-from adlake.operators.reports import action_rows, change_log
+from adlake.jobs import warehouse
+from adlake.operators.reports import action_rows, change_log, reconcile, spend_with_settings
+from adlake.schemas import FACT_KEY
 
 from oracle import duck, rows_of_spark, rows_of_sql
 
@@ -48,3 +50,48 @@ def test_changes_follow_each_other_across_days(spark):
     payloads = spark.createDataFrame(rows, "payload_id bigint, fetched_at timestamp, payload string").withColumn("entity", F.lit("campaign"))
     got = sorted((r.payload_id, r.field, r.old_value, r.new_value) for r in change_log(payloads).collect())
     assert got == [(2, "status", "ON", "OFF"), (3, "budget", "5", "5.0"), (3, "l", None, "[2,1]"), (3, "o", '{"y":2,"x":1}', None)]
+
+
+def test_a_string_that_looks_like_json_is_compared_as_text(spark):
+    day = dt.datetime(2026, 11, 1)
+    rows = [(1, day, '{"id":"a","note":"[1, 2]","list":[1, 2]}'), (2, day, '{"id":"a","note":"[1,2]","list":[1,2]}')]
+    payloads = spark.createDataFrame(rows, "payload_id bigint, fetched_at timestamp, payload string").withColumn("entity", F.lit("campaign"))
+    assert [(r.field, r.old_value, r.new_value) for r in change_log(payloads).collect()] == [("note", "[1, 2]", "[1,2]")]
+
+
+D, E = dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 2)
+
+
+def test_reconciliation_of_landed_and_stored_rows(spark):
+    schema = "campaign_id string, date_start timestamp, date_stop timestamp, spend string, actions string, note string, extraction_timestamp timestamp"
+    landed = [("same", D, D, "1", '[{"a":1.0,"b":"x, 2.0"}]', None, E), ("new", D, D, "1", None, None, E), ("other", D, D, "1.0", '{"a":[1]}', "N", E), (None, D, D, "1", None, None, E)]
+    stored = [("same", D, D, "1", ' [{"b":"x, 2.0","a":1}]', None, D), ("old", D, E, "1", None, None, D), ("other", D, D, "1", '{"a":[2]}', "n", D),
+              ("other", D, D, "1.0", '{"a": [1]}', None, D), ("same", D, None, "9", None, None, D)]
+    got = reconcile(spark.createDataFrame(landed, schema).withColumn("object_path", F.lit("o")), spark.createDataFrame(stored, schema))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("missing", "new", D, D, None, "o"), ("extra", "old", D, E, None, None),
+        ("differs", "other", D, D, ["spend", "actions", "note"], "o"), ("differs", "other", D, D, ["note"], "o"),
+    ], key=str)
+
+
+def test_after_the_load_only_extra_rows_remain(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    before = {r.status for r in reports.warehouse_reconciliation(spark, folder).select("status").distinct().collect()}
+    assert "missing" in before
+    loaded = warehouse.with_all_lines(spark, folder, "test")
+    read = reports.tables
+    monkeypatch.setattr(reports, "tables", lambda s, f, *names: [*read(s, f, *names[:-1]), loaded])
+    assert {r.status for r in reports.warehouse_reconciliation(spark, folder).select("status").distinct().collect()} <= {"extra"}
+
+
+def test_a_period_has_the_settings_of_its_last_day(spark):
+    periods = spark.createDataFrame([("a", D, D, 1, "VND", 5), ("a", D, E, 1, "VND", 7), ("b", D, D, 1, "VND", 1)],
+                                    "campaign_id string, date_start timestamp, date_stop timestamp, days int, account_currency string, spend int")
+    end = D + dt.timedelta(hours=17)
+    rows = [
+        (1, D, '{"id":"a","status":"ON","daily_budget":"10"}'), (3, D, '{"id":"a","status":"OFF","lifetime_budget":1.50}'), (2, D, '{"id":"a","status":"no"}'),
+        (4, end, '{"id":"a","status":{"s": [1]}}'), (5, D, '{"id":"b"} tail'), (6, D, '{"status":"b"}'), (7, E + dt.timedelta(days=1), '{"id":"b","status":"late"}'),
+    ]
+    got = spend_with_settings(periods, spark.createDataFrame(rows, "payload_id bigint, fetched_at timestamp, payload string"))
+    assert got.columns == [*FACT_KEY, "days", "account_currency", "spend", "payload_id", "status", "daily_budget", "lifetime_budget"]
+    assert sorted(tuple(r)[5:] for r in got.collect()) == [(1, None, None, None, None), (5, 3, "OFF", None, "1.50"), (7, 4, '{"s":[1]}', None, None)]
