@@ -3,14 +3,15 @@
 Documents and items are partitioned by size. A document's sketch keeps the smallest shingle hash of each
 of 2^k equal ranges of hash values, and so does an item's; a shared value makes a candidate. For each pair
 of size classes k is the smallest number for which an item at the containment threshold goes unseen with a
-probability below MISS, so long documents get long sketches and very short items are compared in full.
-Candidates are verified by exact containment.
+probability below MISS, so long documents get long sketches and short items are compared in full.
+Candidates are verified by exact containment. Items of fewer words than a shingle are looked up among the runs of as many words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from adlake.llm.quality import pieces
-from adlake.llm.words import shingles, utf8, words
+from adlake.llm.words import SHINGLE_WORDS, shingles, utf8, window_hashes, words
 from adlake.sources.tables import read_table
 
 CONTAINMENT = 0.8
@@ -60,9 +61,18 @@ class Items:
         values, bounds = shingles(hashes, rows)
         self.values = [np.unique(values[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:])]
         self.classes: dict[int, list[int]] = {}
-        for i, own in enumerate(self.values):
-            if len(own):
+        by_width: dict[int, list[int]] = {}
+        for i, (own, width) in enumerate(zip(self.values, np.diff(rows).tolist())):
+            if width >= SHINGLE_WORDS:
                 self.classes.setdefault(len(own).bit_length() - 1, []).append(i)
+            elif width:
+                by_width.setdefault(width, []).append(i)
+        # For each number of words below a shingle's the hashes of its items, sorted, and the items.
+        self.phrases = {}
+        for width, members in by_width.items():
+            own = np.concatenate([window_hashes(hashes[rows[i] : rows[i + 1]], width) for i in members])
+            order = np.argsort(own, kind="stable")
+            self.phrases[width] = own[order], np.array(members)[order]
         self.tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
 
     def __getstate__(self):
@@ -92,6 +102,13 @@ class Items:
                 if share >= self.threshold:
                     yield i, share
 
+    def phrases_in(self, hashes: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Items of fewer words than a shingle in a document, given its words' hashes."""
+        for width, (values, owners) in self.phrases.items():
+            own = np.unique(window_hashes(hashes, width))
+            for a, b in zip(np.searchsorted(values, own), np.searchsorted(values, own, "right")):
+                yield from ((int(i), 1.0) for i in owners[a:b])
+
     def search(self, column: pa.Array) -> pa.Array:
         """For each text the contained items."""
         data, offsets = utf8(folded(column))
@@ -99,8 +116,8 @@ class Items:
         for lo, hi in pieces(offsets):
             _, _, hashes, rows = words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
             values, bounds = shingles(hashes, rows)
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                for i, share in self.found_in(np.unique(values[a:b])) if b > a else ():
+            for a, b, first, last in zip(bounds[:-1], bounds[1:], rows[:-1], rows[1:]):
+                for i, share in chain(self.found_in(np.unique(values[a:b])), self.phrases_in(hashes[first:last])) if b > a else ():
                     items.append(self.ids[i])
                     shares.append(share)
                 counts.append(len(items))
@@ -134,7 +151,7 @@ def contained_items(docs: DataFrame, items: DataFrame, text: str = "text", thres
     """A column with the items (item_id, text) that each whole text contains, with their containment.
 
     An item counts as contained if at least `threshold` of its distinct five-word shingles occur in the
-    text; an item of fewer words is one shingle of all its words, found in texts of just these words. Case,
+    text; an item of fewer words, if these words follow each other there. Case,
     punctuation and symbols don't count. Items and texts without letters or digits match nothing; repeated items are each reported. The items are a query set:
     they are sent to the tasks in blocks of bounded size, and the documents aren't shuffled.
     """

@@ -3,9 +3,15 @@ import random
 from adlake.llm.contamination import contained_items
 
 
-def grams(text):
+def grams(text, width=5):
     w = (text or "").split()
-    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    return {tuple(w[i : i + width]) for i in range(len(w) - width + 1)}
+
+
+def contains(text, item):
+    """At least 0.8 of the item's runs of five words, or of all its words if it has fewer."""
+    width = min(5, len((item or "").split()))
+    return width > 0 and len(grams(item, width) & grams(text, width)) >= 0.8 * len(grams(item, width))
 
 
 def test_case_and_punctuation_do_not_hide_an_item(spark):
@@ -19,7 +25,7 @@ def test_case_and_punctuation_do_not_hide_an_item(spark):
 def test_matches_brute_force(spark):
     rng = random.Random(9)
     words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
-    items = [(i, " ".join(words(rng.choice([2, 5, 9, 20, 60])))) for i in range(40)] + [(90, ""), (91, None), (None, "an item without id but with words")]
+    items = [(i, " ".join(words(rng.choice([1, 2, 4, 5, 9, 20, 60])))) for i in range(40)] + [(90, ""), (91, None), (None, "an item without id but with words")]
     docs = []
     for i in range(150):
         part = (rng.choice(items)[1] or "").split()
@@ -30,6 +36,15 @@ def test_matches_brute_force(spark):
     df, tests = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     key = lambda r: tuple((x is not None, x) for x in r)
     got = [(r.doc_id, h.item_id) for r in df.select("doc_id", contained_items(df, tests).alias("hits")).collect() for h in r.hits]
-    want = [(i, j) for i, t in docs for j, u in items if grams(u) and len(grams(u) & grams(t)) >= 0.8 * len(grams(u))]
+    want = [(i, j) for i, t in docs for j, u in items if contains(t, u)]
     assert sorted(got, key=key) == sorted(want, key=key) and len(want) > 50
     assert df.filter(contained_items(df, tests.limit(0)).isNotNull()).count() == len(docs)
+
+
+def test_short_items_in_long_documents_and_no_documents(spark):
+    docs = [(1, "word " * 5000 + "forty-two! " + "word " * 5000, 0), (2, "forty", 0), (3, "two forty", 0), (3, "(Forty two)", 0), (4, None, 0)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, item_id int")
+    tests = spark.createDataFrame([(7, "Forty two"), (8, "forty two"), (9, "forty")], "item_id long, text string")
+    found = df.select("doc_id", contained_items(df, tests).alias("hits")).collect()
+    assert [(r.doc_id, sorted(h.item_id for h in r.hits)) for r in found] == [(1, [7, 8, 9]), (2, [9]), (3, [9]), (3, [7, 8, 9]), (4, [])]
+    assert df.limit(0).select(contained_items(df, tests)).count() == 0
