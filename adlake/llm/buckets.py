@@ -42,6 +42,10 @@ class KeyFilter:
             for k, name in enumerate(("any", "mixed", "hot")):
                 self.bits[k, row.part * size : (row.part + 1) * size] = np.frombuffer(row[name], dtype=np.uint8)
 
+    @property
+    def any_hot(self) -> bool:
+        return bool(self.bits[2].any())
+
     def tell(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         slot = (keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
         return tuple((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0 for bits in self.bits)

@@ -112,23 +112,24 @@ class Shingles:
         return (both > 0) & (both >= self.threshold * (size[:, None] + size - both) - 1e-9)
 
 
-def join_documents(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+def join_documents(docs: DataFrame, threshold: float = SIMILARITY, counts: bool = True) -> DataFrame:
     """Near-duplicate links of all documents: (doc_id, item, class_id, copies, n_links, group_id, group_item).
 
     Equal texts are one class, named by its smallest id; `n_links` counts the other classes whose shingle
     sets have a Jaccard similarity of at least `threshold`, and `group_id` is the smallest id reachable by
     links. `item` is the hash that tells texts apart and `group_item` names the group's kept text. A null
     text counts as empty; texts without words are linked with nothing, and shorter texts than five words
-    have one shingle of all their words.
+    have one shingle of all their words. Without `counts` there is no n_links, and large groups take less work.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("item"), text.alias("value"))
-    found = similar_items(rows.select("item", "value"), Shingles(threshold), run_dir(docs.sparkSession, "jaccard"))
+    found = similar_items(rows.select("item", "value"), Shingles(threshold), run_dir(docs.sparkSession, "jaccard"), counts)
     classes = rows.groupBy("item").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
-    classes = classes.join(found.select("item", "links", "component"), "item", "left").withColumn("component", F.coalesce("component", "item"))
+    classes = classes.join(found, "item", "left").withColumn("component", F.coalesce("component", "item"))
     groups = classes.groupBy("component").agg(F.min(F.struct(F.col("class_id").isNull(), "class_id", "item")).alias("first"))
+    links = [F.coalesce("links", F.lit(0)).alias("n_links")] if counts else []
     named = classes.join(groups, "component").select(
-        "item", "class_id", "copies", F.coalesce("links", F.lit(0)).alias("n_links"), F.col("first.class_id").alias("group_id"), F.col("first.item").alias("group_item")
+        "item", "class_id", "copies", *links, F.col("first.class_id").alias("group_id"), F.col("first.item").alias("group_item")
     )
     return rows.select("doc_id", "item").join(named, "item")
 
@@ -141,7 +142,7 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, unchanged: that with the smallest id."""
-    groups = join_documents(docs)
+    groups = join_documents(docs, counts=False)
     keepers = groups.filter("item = group_item and doc_id <=> class_id").groupBy("item", "doc_id").agg(F.count("*").alias("times"))
     text = F.xxhash64(F.coalesce("text", F.lit("")))
     own = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), text.alias("digest"))

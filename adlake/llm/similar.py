@@ -3,9 +3,11 @@
 1. Items get keys such that similar items very likely share one. A filter of fixed size tells which keys
    different items share; only their items are written down, with a short signature.
 2. In each bucket signatures are compared with those of leading items until all are joined or told apart,
-   which yields candidate components: no link leaves them. Buckets beyond `HOT_ROWS` become components without a comparison.
-3. All pairs of a component are verified exactly, in square blocks of bounded size. What comes out is each
-   item's number of links and a spanning set of them, not the pairs.
+   which yields candidate components: no link leaves them. A key with over `HOT_ROWS` items is replaced by its
+   pairs with the other such keys of an item. What shares even a pair with so many agrees in so much that it is joined at once.
+3. For numbers of links all pairs of a component are verified exactly, in square blocks of bounded size. Groups
+   alone take fewer: each block by itself and with a few items that all blocks see, then only what stays apart
+   from the largest part found. What comes out is each item's number of links and its group, not the pairs.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from adlake.llm.buckets import COUNTED, KeyFilter, whole_groups
 from adlake.llm.components import components
 from adlake.llm.storage import written
+from adlake.llm.words import mix
 
 HOT_ROWS = 50_000
 BLOCK_ITEMS = 1000
+COMMON_ITEMS = 16  # of each component, on average
 
 
 class Measure(Protocol):
@@ -42,34 +46,59 @@ class Measure(Protocol):
         """The exact links between all pairs of values, as a symmetric matrix."""
 
 
-def _count(measure: Measure):
+def _pairs(keys: np.ndarray, hot: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of hot keys of each row, as keys of their own, in portions: (rows, keys)."""
+    for i in range(keys.shape[1] - 1) if hot.any() else ():
+        both = hot[:, i + 1 :] & hot[:, i, None]
+        yield both.nonzero()[0], mix(keys[:, i, None] * np.uint64(0x9E3779B97F4A7C15) + keys[:, i + 1 :])[both]
+
+
+def _shared_keys(keys: np.ndarray, shared: Broadcast, paired: Broadcast | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The keys that rows share with others, hot ones in pairs, in portions: (rows, keys, whether the pair is hot, too)."""
+    _, mixed, hot = (x.reshape(keys.shape) for x in shared.value.tell(keys.ravel()))
+    cold = mixed & ~hot
+    yield cold.nonzero()[0], keys[cold], np.zeros(cold.sum(), dtype=bool)
+    for own, pairs in _pairs(keys, hot & mixed) if paired else ():
+        _, mixed_pair, hot_pair = paired.value.tell(pairs)
+        yield own[mixed_pair], pairs[mixed_pair], hot_pair[mixed_pair]
+
+
+def _count(measure: Measure, shared: Broadcast | None = None):
+    """Each item's keys or, with a filter of these, its pairs of hot keys."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, keys, _ = measure.sketch(batch.column("value"))
-            item = np.repeat(batch.column("item").to_numpy()[rows], keys.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.ravel().view(np.int64), item, item, item, np.ones_like(item))], names=COUNTED)
+            items = batch.column("item").to_numpy()[rows]
+            if shared is None:
+                found = [(np.repeat(np.arange(len(rows)), keys.shape[1]), keys.ravel())]
+            else:
+                _, mixed, hot = shared.value.tell(keys.ravel())
+                found = _pairs(keys, (mixed & hot).reshape(keys.shape))
+            for own, known in found:
+                item = items[own]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (known.view(np.int64), item, item, item, np.ones_like(item))], names=COUNTED)
 
     return run
 
 
-def _find(measure: Measure, shared: Broadcast):
-    """Items by shared key; the first row of each item in a batch has its value, and those of hot keys no signature."""
+def _find(measure: Measure, shared: Broadcast, paired: Broadcast | None):
+    """Items by shared key; the first row of each item in a batch has its value, and those of hot pairs no signature."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, once = np.unique(batch.column("item").to_numpy(), return_index=True)
             batch = batch.take(pa.array(once))
             rows, keys, signatures = measure.sketch(batch.column("value"))
-            _, mixed, hot = shared.value.tell(keys.ravel())
-            at = np.flatnonzero(mixed)
-            own = at // max(keys.shape[1], 1)
-            first = np.concatenate([[True], own[1:] != own[:-1]])[: len(own)]
-            values = batch.column("value").take(pa.array(np.where(first, rows[own], 0), mask=~first))
-            packed = [None if h else signatures[i].tobytes() for i, h in zip(own, hot[at])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()[at].view(np.int64)), pa.array(batch.column("item").to_numpy()[rows[own]]), pa.array(packed, pa.binary()), values],
-                names=["key", "item", "signature", "value"],
-            )
+            items, sent = batch.column("item").to_numpy()[rows], np.zeros(len(rows), dtype=bool)
+            for own, known, hot in _shared_keys(keys, shared, paired):
+                first = np.concatenate([[True], own[1:] != own[:-1]])[: len(own)] & ~sent[own]
+                sent[own] = True
+                values = batch.column("value").take(pa.array(np.where(first, rows[own], 0), mask=~first))
+                packed = [None if h else signatures[i].tobytes() for i, h in zip(own, hot)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(known.view(np.int64)), pa.array(items[own]), pa.array(packed, pa.binary()), values], names=["key", "item", "signature", "value"]
+                )
 
     return run
 
@@ -133,17 +162,8 @@ def _verify(measure: Measure):
     return run
 
 
-def similar_items(rows: DataFrame, measure: Measure, work: str) -> DataFrame:
-    """Items with links: (item, links, linked_copies, component), the component being its smallest item.
-
-    `rows` has item and value, with equal items for equal values, as often as they occur. `links` counts
-    other distinct items, `linked_copies` their rows.
-    """
-    counted = rows.mapInArrow(_count(measure), ", ".join(f"{c} bigint" for c in COUNTED))
-    shared = rows.sparkSession.sparkContext.broadcast(KeyFilter(counted, F.col("mixed"), HOT_ROWS))
-    kind = rows.schema["value"].dataType.simpleString()
-    found = written(rows.mapInArrow(_find(measure, shared), f"key bigint, item bigint, signature binary, value {kind}"), work, "found")
-
+def _candidates(rows: DataFrame, found: DataFrame, measure: Measure, work: str) -> DataFrame:
+    """Components that no link leaves, of items by shared key: (item, component)."""
     near = found.filter("signature is not null").select("key", "item", "signature").repartition("key").sortWithinPartitions("key")
     hot = found.filter("signature is null").select("key", "item")
     low = written(hot.groupBy("key").agg(F.min("item").alias("b")), work, "hot")
@@ -151,26 +171,70 @@ def similar_items(rows: DataFrame, measure: Measure, work: str) -> DataFrame:
     # An item has a few leads at most; linking equal sets of leads once leaves about one link for each item.
     leads = written(pairs.filter("a != b").groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("leads")), work, "leads")
     sets = leads.filter("size(leads) > 1").select("leads").distinct().select(F.explode("leads").alias("a"), F.get("leads", F.lit(0)).alias("b"))
-    members = components(leads.select("a", F.get("leads", F.lit(0)).alias("b")).union(sets), f"{work}/candidates")
-
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "component").withColumn("block", block)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    tasks = placed.select("item", "component", "block", other).select(
-        "item",
-        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("job"),
-        F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
-    )
-    copies = rows.groupBy("item").agg(F.count("*").alias("copies"))
+    return components(leads.select("a", F.get("leads", F.lit(0)).alias("b")).union(sets), f"{work}/candidates")
+
+
+def _blocks(items: str) -> Column:
+    """How many blocks a number of items takes."""
+    return F.ceil(F.col(items) / BLOCK_ITEMS).cast("int")
+
+
+def similar_items(rows: DataFrame, measure: Measure, work: str, counts: bool = True) -> DataFrame:
+    """Items with links: (item, links, linked_copies, component), the component being its smallest item.
+
+    `rows` has item and value, with equal items for equal values, as often as they occur. `links` counts
+    other distinct items, `linked_copies` their rows. Without `counts` there are only item and component,
+    and a component's work grows with its items times those outside its largest part, not with their square.
+    """
+    share = rows.sparkSession.sparkContext.broadcast
+    counted = ", ".join(f"{c} bigint" for c in COUNTED)
+    keys = KeyFilter(rows.mapInArrow(_count(measure), counted), F.col("mixed"), HOT_ROWS)
+    shared = share(keys)
+    paired = share(KeyFilter(rows.mapInArrow(_count(measure, shared), counted), F.col("mixed"), HOT_ROWS)) if keys.any_hot else None
+    kind = rows.schema["value"].dataType.simpleString()
+    found = written(rows.mapInArrow(_find(measure, shared, paired), f"key bigint, item bigint, signature binary, value {kind}"), work, "found")
+    members = _candidates(rows, found, measure, work)
+
     values = found.filter("value is not null").groupBy("item").agg(F.first("value").alias("value"))
-    verified = written(
-        tasks.join(values, "item").join(copies, "item").select("job", "item", "side", "copies", "value")
-        .repartition("job").sortWithinPartitions("job")
-        .mapInArrow(_verify(measure), "item bigint, links bigint, linked_copies bigint, low bigint"),
-        work,
-        "verified",
+    if counts:
+        values = values.join(rows.groupBy("item").agg(F.count("*").alias("copies")), "item")
+    else:
+        values = values.withColumn("copies", F.lit(1).cast("bigint"))
+
+    def verified(placed: DataFrame, others: Column, name: str) -> DataFrame:
+        """What placed items (item, component, block) are linked to in each of the `others`, an array of blocks."""
+        tasks = placed.select("item", "component", "block", F.explode(others).alias("other")).select(
+            "item",
+            F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("job"),
+            F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
+        )
+        compared = tasks.join(values, "item").select("job", "item", "side", "copies", "value").repartition("job").sortWithinPartitions("job")
+        return written(compared.mapInArrow(_verify(measure), "item bigint, links bigint, linked_copies bigint, low bigint"), work, name)
+
+    def grouped(links: DataFrame, name: str) -> DataFrame:
+        return components(links.select(F.col("item").alias("a"), F.col("low").alias("b")), f"{work}/{name}")
+
+    sizes = members.groupBy("component").agg(F.count("*").alias("items")).withColumn("blocks", _blocks("items"))
+    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("item"), "blocks").cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    if counts:
+        links = verified(placed, every, "verified")
+        sums = links.groupBy("item").agg(F.sum("links").alias("links"), F.sum("linked_copies").alias("linked_copies"))
+        return sums.join(grouped(links, "groups"), "item")
+
+    common = F.pmod(F.xxhash64("item", F.lit("common")), F.ceil(F.col("items") / COMMON_ITEMS)) == 0
+    near = verified(placed.select("item", "component", F.explode(F.when(common, every).otherwise(F.array("block"))).alias("block")), F.array("block"), "near")
+    # In components of several blocks, what isn't in the largest part is compared with everything.
+    parts = placed.filter("blocks > 1").select("item", "component").join(grouped(near, "parts").toDF("item", "part"), "item", "left")
+    parts = written(parts.withColumn("part", F.coalesce("part", "item")), work, "parted")
+    largest = parts.groupBy("component", "part").agg(F.count("*").alias("main")).groupBy("component").agg(
+        F.max_by("part", F.struct("main", "part")).alias("largest"), F.max("main").alias("main"), (F.sum("main") - F.max("main")).alias("rest")
+    )
+    main = F.col("part") == F.col("largest")
+    apart = parts.join(largest.filter("rest > 0"), "component").select(
+        "item", "component", main.alias("inside"), _blocks("main").alias("first"), _blocks("rest").alias("more"), F.xxhash64("item").alias("digest")
     )
-    groups = components(verified.select(F.col("item").alias("a"), F.col("low").alias("b")), f"{work}/groups")
-    sums = verified.groupBy("item").agg(F.sum("links").alias("links"), F.sum("linked_copies").alias("linked_copies"))
-    return sums.join(groups, "item")
+    block = F.when(F.col("inside"), F.pmod("digest", "first")).otherwise(F.col("first") + F.pmod("digest", "more")).cast("int")
+    others = F.sequence(F.when(F.col("inside"), F.col("first")).otherwise(0), F.col("first") + F.col("more") - 1)
+    far = verified(apart.withColumn("block", block).withColumn("others", others).select("item", "component", "block", "others"), F.col("others"), "far")
+    return grouped(near.union(far), "groups")

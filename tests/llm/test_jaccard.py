@@ -69,7 +69,11 @@ def test_finds_every_link(spark, monkeypatch, hot, block):
     assert Counter((r.doc_id, r.copies, r.n_links, r.class_id, r.group_id) for r in rows) == by
 
 
-def test_keeps_one_document_of_each_group(spark):
+@pytest.mark.parametrize("hot,block", [(50_000, 1000), (8, 7)])
+def test_keeps_one_document_of_each_group(spark, monkeypatch, hot, block):
+    monkeypatch.setattr(similar, "HOT_ROWS", hot)
+    monkeypatch.setattr(similar, "BLOCK_ITEMS", block)
+    monkeypatch.setattr(similar, "COMMON_ITEMS", 2)
     docs = made_up()
     _, group = brute(docs)
     df = spark.createDataFrame(docs, SCHEMA)
