@@ -9,18 +9,20 @@ Candidates are verified by exact containment. Items of fewer words than a shingl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from adlake.llm.quality import pieces
+from adlake.llm.storage import written
 from adlake.llm.words import SHINGLE_WORDS, shingles, utf8, window_hashes, words
+from adlake.session import run_dir
 from adlake.sources.tables import read_table
 
 CONTAINMENT = 0.8
@@ -147,29 +149,46 @@ def _search(shared: Broadcast):
     return search
 
 
-def contained_items(docs: DataFrame, items: DataFrame, text: str = "text", threshold: float = CONTAINMENT) -> F.Column:
-    """A column with the items (item_id, text) that each whole text contains, with their containment.
+def _searches(spark: SparkSession, items: DataFrame, threshold: float) -> Iterator[Callable[[Column], Column]]:
+    """For each block of the items a function that gives a text column's hits."""
+    for block in blocks(items.select(F.col("item_id").cast("bigint"), "text").toLocalIterator()):
+        search = _search(spark.sparkContext.broadcast(Items([r.item_id for r in block], [r.text for r in block], threshold)))
+        yield lambda text, search=search: search(F.make_valid_utf8(text))
+
+
+def contained_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
+    """The items (item_id, text) that each whole text contains: (doc_id, item_id, containment).
 
     An item counts as contained if at least `threshold` of its distinct five-word shingles occur in the
-    text; an item of fewer words, if these words follow each other there. Case,
-    punctuation and symbols don't count. Items and texts without letters or digits match nothing; repeated items are each reported. The items are a query set:
-    they are sent to the tasks in blocks of bounded size, and the documents aren't shuffled.
+    text; an item of fewer words, if these words follow each other there. Case, punctuation and symbols
+    don't count. Items and texts without letters or digits, null ones included, match nothing; repeated
+    items are each reported, and so are repeated documents. The items are a query set: they are sent to
+    the tasks in blocks of bounded size, a task has one block, and the documents aren't shuffled.
     """
-    spark = docs.sparkSession
-    found = []
-    for block in blocks(items.select(F.col("item_id").cast("bigint"), "text").toLocalIterator()):
-        shared = spark.sparkContext.broadcast(Items([r.item_id for r in block], [r.text for r in block], threshold))
-        found.append(_search(shared)(F.make_valid_utf8(docs[text])))
-    return F.concat(*found) if found else F.array().cast(HITS)
+    found = [docs.select("doc_id", F.explode(search(docs["text"])).alias("hit")) for search in _searches(docs.sparkSession, items, threshold)]
+    hits = reduce(DataFrame.union, found) if found else docs.limit(0).select("doc_id", F.explode(F.array().cast(HITS)).alias("hit"))
+    return hits.select("doc_id", "hit.item_id", "hit.containment")
+
+
+def without_items(docs: DataFrame, items: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
+    """The documents that contain none of the items, unchanged; what counts as contained is as in `contained_items`.
+
+    Each block of items takes a pass of its own over what the one before left.
+    """
+    work = None
+    for k, search in enumerate(_searches(docs.sparkSession, items, threshold)):
+        if k:
+            work = work or run_dir(docs.sparkSession, "contamination")
+            docs = written(docs, work, f"pass-{k}")
+        docs = docs.filter(F.size(search(docs["text"])) == 0)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document: (doc_id, item_id, containment)."""
-    docs = read_table(spark, folder, "documents")
-    hits = contained_items(docs, read_table(spark, folder, "benchmark"))
-    return docs.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.item_id", "hit.containment")
+    return contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that contain no benchmark item, unchanged."""
-    return docs.filter(F.size(contained_items(docs, read_table(spark, folder, "benchmark"))) == 0)
+    return without_items(docs, read_table(spark, folder, "benchmark"))
