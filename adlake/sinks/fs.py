@@ -71,6 +71,13 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def size_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of all files under `path`, recursively."""
+    p, fs = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return int(summary.getLength()), int(summary.getFileCount())
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time (ms since the epoch)."""
     p, fs = _fs(spark, path)
